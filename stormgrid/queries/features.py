@@ -40,6 +40,10 @@ def outage_daily_profile(spark, data_dir):
     return Q.table_profile(QO.outage_daily(spark, data_dir))
 
 
+def weather_daily_profile(spark, data_dir):
+    return Q.table_profile(QW.weather_daily(spark, data_dir))
+
+
 def storm_daily_profile(spark, data_dir):
     return Q.table_profile(QS.storm_daily(spark, data_dir))
 

@@ -114,8 +114,8 @@ FROM county_centroids
 WHERE starts_with(CASE WHEN length(fips_code) < 5 THEN lpad(fips_code, 5, '0') ELSE fips_code END, '48')
 """
 
-STATION_NEAREST_CENTROID_SQL = f"""
-WITH a AS ({ACTIVE_STATIONS_SQL}), c AS ({CENTROIDS_SQL}),
+NEAREST_CENTROID_TEMPLATE = """
+WITH a AS ({points}), c AS ({centroids}),
 d AS (SELECT a.station_id, a.lat, a.lon, c.fips_code, c.county_name,
              sqrt((a.lat - c.c_lat) * (a.lat - c.c_lat) + (a.lon - c.c_lon) * (a.lon - c.c_lon)) AS distance_deg
       FROM a CROSS JOIN c)
@@ -123,6 +123,7 @@ SELECT station_id, lat, lon, fips_code, county_name, distance_deg FROM (
   SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY distance_deg, fips_code) AS rn FROM d) r
 WHERE rn = 1
 """
+STATION_NEAREST_CENTROID_SQL = NEAREST_CENTROID_TEMPLATE.format(points=ACTIVE_STATIONS_SQL, centroids=CENTROIDS_SQL)
 
 PRIMARY_SQL = """
 SELECT station_id, lat, lon, CASE WHEN length(fips_code) < 5 THEN lpad(fips_code, 5, '0') ELSE fips_code END AS fips_code,
@@ -180,3 +181,19 @@ SELECT i.station_id, i.lat, i.lon, i.fips_code, n.county_name
 FROM (SELECT station_id, lat, lon, min(fips_code) AS fips_code FROM inside GROUP BY ALL) AS i
 JOIN names n ON n.fips_code = i.fips_code
 """
+
+STATION_COUNTY_BY_BOUNDARY_SQL = (
+    f"SELECT station_id, lat, lon, fips_code, county_name, 'boundary' AS source FROM ({STATION_COUNTY_LOCATED_SQL}) AS l "
+    "UNION ALL SELECT station_id, lat, lon, fips_code, county_name, 'centroid' AS source FROM ("
+    + NEAREST_CENTROID_TEMPLATE.format(
+        points=f"SELECT * FROM ({ACTIVE_STATIONS_SQL}) AS x WHERE station_id NOT IN "
+        f"(SELECT station_id FROM ({STATION_COUNTY_LOCATED_SQL}) AS y)",
+        centroids=CENTROIDS_SQL,
+    )
+    + ") AS n"
+)
+
+UNLOCATED_STATIONS_SQL = (
+    f"SELECT * FROM ({ACTIVE_STATIONS_SQL}) AS x WHERE station_id NOT IN "
+    f"(SELECT station_id FROM ({STATION_COUNTY_LOCATED_SQL}) AS y)"
+)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormgrid.operators import quality as Q
 from stormgrid.operators import weather as W
 from stormgrid.queries.station import STATION_COUNTY_SQL, station_county
 from stormgrid.sources.tables import Tables
@@ -26,10 +25,6 @@ def weather_completeness(spark, data_dir):
     return W.weather_completeness(weather_daily(spark, data_dir))
 
 
-def weather_daily_profile(spark, data_dir):
-    return Q.table_profile(weather_daily(spark, data_dir))
-
-
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
