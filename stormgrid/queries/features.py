@@ -86,7 +86,7 @@ def over_features(select_sql: str) -> str:
 
 COUNTY_YEAR_SUMMARY_SQL = over_features("""
 SELECT fips_code, county, year, CAST(sum(outage_flag) AS BIGINT) AS outage_days,
-       CAST(sum(significant) AS BIGINT) AS significant_days, 0.25 * sum(sum_customers_out) AS customer_hours,
+       CAST(sum(significant) AS BIGINT) AS significant_days, CAST(0.25 AS DOUBLE) * sum(sum_customers_out) AS customer_hours,
        max(max_customers_out) AS peak_customers_out, CAST(sum(any_storm) AS BIGINT) AS storm_days,
        sum(total_damage) AS storm_damage, count(station_count) AS weather_days
 FROM f GROUP BY fips_code, county, year

@@ -172,7 +172,7 @@ WHERE r.source_file IN (
 
 OUTAGE_DAILY_SPARSE_SQL = f"""
 SELECT fips_code, county, date, max(c) AS max_customers_out, CAST(sum(c) AS BIGINT) AS sum_customers_out,
-       count(*) AS outage_intervals, 0.25 * count(*) AS outage_hours
+       count(*) AS outage_intervals, CAST(0.25 AS DOUBLE) * count(*) AS outage_hours
 FROM ({CHOSEN_READINGS_SQL}) AS rd
 WHERE state = 'Texas'
 GROUP BY fips_code, county, date
@@ -210,7 +210,7 @@ adj AS (
          {_GROWTH_CASE.replace("CASE year", "CASE b.year")} AS growth_factor
   FROM base b LEFT JOIN cov v ON v.year = b.year)
 SELECT fips_code, county, date, max_customers_out, sum_customers_out, outage_intervals,
-       0.25 * outage_intervals AS outage_hours, CAST(max_customers_out > 0 AS INTEGER) AS outage_flag,
+       CAST(0.25 AS DOUBLE) * outage_intervals AS outage_hours, CAST(max_customers_out > 0 AS INTEGER) AS outage_flag,
        total_customers, year, coverage_min, coverage_max, CAST(coverage_min IS NOT NULL AS INTEGER) AS coverage_available,
        growth_factor, round_even(total_customers * growth_factor, 0) AS total_customers_adj,
        CASE WHEN round_even(total_customers * growth_factor, 0) > 0
@@ -369,7 +369,7 @@ PERIOD_OUTAGE_SUMMARY_SQL = over_daily(f"""
 SELECT fips_code, county, count(*) AS days, CAST(sum(outage_flag) AS BIGINT) AS outage_days,
        CAST(sum(significant) AS BIGINT) AS significant_days, max(max_customers_out) AS peak_customers_out,
        arg_min(date, (-max_customers_out, date)) AS peak_date,
-       0.25 * sum(sum_customers_out) AS customer_hours, max(outage_pct) AS max_outage_pct
+       CAST(0.25 AS DOUBLE) * sum(sum_customers_out) AS customer_hours, max(outage_pct) AS max_outage_pct
 FROM od WHERE date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}'
 GROUP BY fips_code, county
 """)
@@ -400,7 +400,7 @@ j AS (SELECT d.*, CAST(c.customers AS BIGINT) AS total_customers,
              round_even(c.customers * {_GROWTH_CASE.replace("CASE year", "CASE year(d.date)")}, 0) AS adj
       FROM dense d LEFT JOIN cust c ON c.fips_code = d.fips_code)
 SELECT state, fips_code, county, date, mx AS max_customers_out, sm AS sum_customers_out, n AS outage_intervals,
-       0.25 * n AS outage_hours, CAST(mx > 0 AS INTEGER) AS outage_flag, total_customers,
+       CAST(0.25 AS DOUBLE) * n AS outage_hours, CAST(mx > 0 AS INTEGER) AS outage_flag, total_customers,
        adj AS total_customers_adj, CASE WHEN adj > 0 THEN mx / adj ELSE 0.0 END AS outage_pct
 FROM j
 """

@@ -1,12 +1,16 @@
-"""Comparison of a Spark result with a DuckDB statement over the same input tables."""
+"""Comparison of a Spark result with a DuckDB statement over the same input tables.
+
+The Spark result is written to Parquet and both sides are compared inside DuckDB with
+EXCEPT ALL in each direction, so repeated rows must repeat equally often. Doubles are
+rounded to 6 decimals on both sides; column names must match in order.
+"""
 
 from __future__ import annotations
 
-import math
 import os
+import uuid
 
 import duckdb
-import pandas as pd
 
 from stormgrid.sources.tables import INPUT_TABLES, table_path
 
@@ -20,43 +24,35 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
-
-
-def _key(r):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
-
-
-def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-6) -> None:
-    cols, expected = rows_of_sql(con, sql)
-    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = rows_of_spark(spark_df)
-    assert len(got) == len(expected), (len(got), len(expected))
-    gs, es = sorted(got, key=_key), sorted(expected, key=_key)
-    for g, e in zip(gs, es):
-        for a, b, c in zip(g, e, cols):
-            if isinstance(a, float) or isinstance(b, float):
-                assert a is not None and b is not None and math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (c, g, e)
-            else:
-                assert a == b, (c, g, e)
+def _projection(con, relation_sql: str) -> tuple[list[str], str]:
+    cur = con.execute(f"DESCRIBE {relation_sql}")
+    desc = cur.fetchall()
+    cols, exprs = [], []
+    for name, typ, *_ in desc:
+        cols.append(name)
+        q = '"' + name.replace('"', '""') + '"'
+        if typ in ("DOUBLE", "FLOAT") or typ.startswith("DECIMAL"):
+            exprs.append(f"round(CAST({q} AS DOUBLE), 6) AS {q}")
+        elif typ.startswith("TIMESTAMP"):
+            exprs.append(f"CAST({q} AS TIMESTAMP) AS {q}")
+        elif typ in ("HUGEINT", "INTEGER", "BIGINT", "SMALLINT", "TINYINT", "UBIGINT"):
+            exprs.append(f"CAST({q} AS BIGINT) AS {q}")
+        else:
+            exprs.append(q)
+    return cols, ", ".join(exprs)
+
+
+def assert_same_rows(spark_df, con, sql: str, scratch: str) -> None:
+    path = os.path.join(scratch, f"result-{uuid.uuid4().hex}")
+    spark_df.write.parquet(path)
+    got = f"(SELECT * FROM read_parquet('{path}/*.parquet'))"
+    want = f"({sql})"
+    gcols, gexpr = _projection(con, got)
+    wcols, wexpr = _projection(con, want)
+    assert gcols == wcols, (gcols, wcols)
+    ng = con.execute(f"SELECT count(*) FROM {got}").fetchone()[0]
+    nw = con.execute(f"SELECT count(*) FROM {want}").fetchone()[0]
+    assert ng == nw, f"row count {ng} != {nw}"
+    extra = con.execute(f"SELECT {gexpr} FROM {got} EXCEPT ALL SELECT {wexpr} FROM {want} LIMIT 5").fetchall()
+    missing = con.execute(f"SELECT {wexpr} FROM {want} EXCEPT ALL SELECT {gexpr} FROM {got} LIMIT 5").fetchall()
+    assert not extra and not missing, f"unexpected {extra}; missing {missing}"
