@@ -15,6 +15,7 @@ from stormgrid.functions import (
     year_of_date_text,
 )
 from stormgrid.operators.lookup import bounded_broadcast
+from stormgrid.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +141,7 @@ def outage_daily_rollup(
 
 
 def distinct_counties(daily: DataFrame, keys=("fips_code", "county")) -> DataFrame:
-    """Distinct key pairs that have readings."""
+    """Distinct key pairs of the daily rollup."""
     return daily.select(*keys).distinct()
 
 
@@ -279,7 +280,15 @@ def finish_outage_daily(
 def outage_daily_from_rollup(
     daily: DataFrame, customers: DataFrame, coverage: DataFrame, years=config.YEARS, region=config.HOME
 ) -> DataFrame:
-    """Dense table from the sparse rollup: grid of every county pair and day, then enrichment."""
+    """Dense table from the sparse rollup: grid of every county pair and day, then enrichment.
+
+    The rollup feeds both the pair list and the join, so it is written once as a table
+    in the shared checkpoint folder: the raw readings are scanned a single time (the optimizer
+    would otherwise read them again for the distinct pairs), and a lost executor
+    recomputes from the small rollup rather than from the raw readings. The rollup holds
+    at most one row per county name and day, whatever the number of readings.
+    """
+    daily = materialize(daily, "outage_rollup")
     grid = county_date_grid(distinct_counties(daily), years)
     return finish_outage_daily(densify_outage_days(grid, daily), customers, coverage, region)
 
@@ -317,7 +326,7 @@ def build_outage_daily_all_states(readings: DataFrame, customers: DataFrame, yea
     files = choose_outage_files(readings, years)
     clean = clean_readings(select_outage_files(readings, files)).withColumn("fips_code", pad_code("fips_code", 5))
     keys = ("state", "fips_code", "county")
-    daily = outage_daily_rollup(clean, keys)
+    daily = materialize(outage_daily_rollup(clean, keys), "outage_rollup")
     grid = county_date_grid(distinct_counties(daily, keys), years)
     dense = densify_outage_days(grid, daily, join_keys=("state", "fips_code"))
     out = attach_county_customers(dense, customers).withColumn("year", F.year("date"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stormgrid import config
 from stormgrid.functions import DECIMAL_PATTERN, pad_code, parse_compact_date
 from stormgrid.operators.lookup import bounded_broadcast
-from stormgrid.session import cut_lineage
+from stormgrid.session import materialize
 
 # Fixed-width fields of a catalog line: name, 1-based first position, length.
 CATALOG_FIELDS = (
@@ -96,10 +96,12 @@ def nearest_centroid(points: DataFrame, centroids: DataFrame, cell_deg: float =
     `centroids` is (fips_code, county_name, c_lat, c_lon), one row per county; it is
     broadcast once its row count is checked.
     """
-    spark = points.sparkSession
     cents = bounded_broadcast(centroids, config.MAX_COUNTY_ROWS)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    pending = points.select("station_id", "lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    pending = materialize(
+        points.select("station_id", "lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()),
+        "nearest_centroid",
+    )
     found = []
     size = cell_deg
     for level in range(max_levels):
@@ -117,20 +119,20 @@ def nearest_centroid(points: DataFrame, centroids: DataFrame, cell_deg: float =
         best = cand.groupBy("station_id", "lat", "lon").agg(
             F.min(F.struct("distance_deg", "fips_code", "county_name")).alias("b")
         )
+        best = best.select("station_id", "lat", "lon", "b.fips_code", "b.county_name", "b.distance_deg")
         last = size > 360.0 or level == max_levels - 1
-        ok = best if last else best.where(F.col("b.distance_deg") <= F.lit(size))
-        ok = cut_lineage(ok.select("station_id", "lat", "lon", "b.fips_code", "b.county_name", "b.distance_deg"))
+        ok = materialize(best if last else best.where(F.col("distance_deg") <= F.lit(size)), "nearest_centroid")
         found.append(ok)
         if last:
             break
-        pending = cut_lineage(pending.join(ok.select("station_id"), "station_id", "left_anti"))
+        pending = materialize(pending.join(ok.select("station_id"), "station_id", "left_anti"), "nearest_centroid")
         if pending.isEmpty():
             break
         size *= 2
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
-    return out if found else spark.createDataFrame([], out.schema)
+    return out
 
 
 def station_nearest_centroid(catalog, obs, centroids, region=config.HOME, years=config.YEARS) -> DataFrame:

@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -49,6 +50,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` as Parquet under a fresh folder of the shared checkpoint root and read it back.
+
+    Later stages then start from the written table: one pass computes it, the columnar
+    copy is read as often as needed, and a lost executor re-reads it instead of
+    recomputing its inputs.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder so that lost executors never recompute it."""
     ensure_checkpoint_dir(df.sparkSession)
