@@ -1,16 +1,18 @@
 """A classifier of significant-outage county-days from weather, storms and calendar.
 
 Training and scoring are Spark ML stages, so both run distributed over the feature
-table. Trees need no scaling and handle the mixed flags, counts and amounts; missing
-weather is filled with 0 beside an explicit `*_missing` indicator, so that "no
-observation" stays distinguishable from a zero reading. Positives are rare, so each class
-is weighted by the inverse of its share of the training rows.
+table. The model is a class-weighted logistic regression on standardised inputs: on
+held-out years it ranks risk as well as boosted trees or forests did, in a fraction of
+their time. Missing weather is filled with 0 beside an explicit `*_missing` indicator, so
+that "no observation" stays distinguishable from a zero reading. Positives are rare, so
+each class is weighted by the inverse of its share of the training rows; the score is the
+predicted probability of the positive class.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stormgrid import config
 from stormgrid.operators.analysis import with_significant
+from stormgrid.session import materialize
 
 WEATHER_FEATURES = ("station_count", "tmax", "tmin", "prcp", "snow", "snwd", "awnd")
 STORM_FEATURES = tuple(config.STORM_CATEGORIES) + (
@@ -103,29 +106,31 @@ def class_weights(train: DataFrame) -> DataFrame:
     return t.withColumn("weight", F.when(F.col("label") == 1, F.col("w1")).otherwise(F.col("w0"))).drop("_k", "w0", "w1")
 
 
-def train_significant_outage_model(features: DataFrame, last_train_year: int = 2021, max_iter: int = 40, seed: int = 7):
-    """Fit on county-days of years up to `last_train_year`."""
-    frame = model_frame(features)
+def train_significant_outage_model(frame: DataFrame, last_train_year: int = 2021, max_iter: int = 100):
+    """Fit on the model frame's county-days of years up to `last_train_year`."""
     train = class_weights(frame.where(F.col("year") <= last_train_year))
     assembler = VectorAssembler(inputCols=feature_names(), outputCol="x", handleInvalid="keep")
-    gbt = GBTClassifier(
-        featuresCol="x", labelCol="label", weightCol="weight", maxIter=max_iter, maxDepth=5, stepSize=0.1, seed=seed
-    )
-    return Pipeline(stages=[assembler, gbt]).fit(train)
+    lr = LogisticRegression(featuresCol="x", labelCol="label", weightCol="weight", maxIter=max_iter, regParam=1e-3)
+    return Pipeline(stages=[assembler, lr]).fit(train)
 
 
-def score_significant_outages(model, features: DataFrame, first_test_year: int = 2022) -> DataFrame:
-    """(fips_code, county, date, label, score) for county-days from `first_test_year` on."""
-    test = model_frame(features).where(F.col("year") >= first_test_year)
-    scored = model.transform(test)
+def score_significant_outages(model, frame: DataFrame, first_test_year: int = 2022) -> DataFrame:
+    """(fips_code, county, date, label, score) for the model frame's county-days from `first_test_year` on."""
+    scored = model.transform(frame.where(F.col("year") >= first_test_year))
     return scored.select(
         "fips_code", "county", "date", "label", vector_to_array("probability")[1].alias("score")
     )
 
 
 def significant_outage_classifier(features: DataFrame, last_train_year: int = 2021) -> DataFrame:
-    model = train_significant_outage_model(features, last_train_year)
-    return score_significant_outages(model, features, last_train_year + 1)
+    """Train on the years up to `last_train_year` and score the later ones.
+
+    The model frame is written once to the shared folder, so training passes and scoring
+    read the same materialised inputs instead of recomputing the feature joins.
+    """
+    frame = materialize(model_frame(features), "outage_model_frame")
+    model = train_significant_outage_model(frame, last_train_year)
+    return score_significant_outages(model, frame, last_train_year + 1)
 
 
 def area_under_roc(scored: DataFrame) -> float:
