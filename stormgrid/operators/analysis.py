@@ -347,3 +347,43 @@ def storm_outage_cooccurrence(features: DataFrame) -> DataFrame:
         "outage_day_pct",
         "significant_pct",
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Episodes and reliability
+# ---------------------------------------------------------------------------------------
+
+
+def outage_episodes(df: DataFrame, interval_hours: float = config.INTERVAL_HOURS) -> DataFrame:
+    """Runs of consecutive outage days per code and county name.
+
+    Outage rows are first reduced to one row per code, name and day (a code read under
+    several names repeats rows); the day minus its position in the county's ordered days
+    is constant along a run, so one window per county (at most one row per day of the
+    period) and one aggregation label and summarise the runs.
+    """
+    days = outage_days(df).groupBy("fips_code", "county", "date").agg(
+        F.max("max_customers_out").alias("peak"), F.sum("sum_customers_out").alias("total")
+    )
+    w = Window.partitionBy("fips_code", "county").orderBy("date")
+    runs = days.withColumn("run", F.date_sub(F.col("date"), F.row_number().over(w)))
+    g = runs.groupBy("fips_code", "county", "run").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"),
+        F.max("peak").alias("peak_customers_out"),
+        (F.lit(interval_hours) * F.sum("total")).alias("customer_hours"),
+    )
+    return g.select("fips_code", "county", "start_date", "end_date", "days", "peak_customers_out", "customer_hours")
+
+
+def county_reliability(df: DataFrame, interval_hours: float = config.INTERVAL_HOURS) -> DataFrame:
+    """Per code, name and year: customer-hours out, the adjusted customer base, customer-hours
+    per customer (an interruption-duration index; null without a customer base) and outage days."""
+    g = df.groupBy("fips_code", "county", "year").agg(
+        F.max("total_customers_adj").alias("customers"),
+        (F.lit(interval_hours) * F.sum("sum_customers_out")).alias("customer_hours"),
+        F.sum("outage_flag").cast("long").alias("outage_days"),
+    )
+    per = F.when(F.col("customers") > 0, F.col("customer_hours") / F.col("customers"))
+    return g.select("fips_code", "county", "year", "customers", "customer_hours", per.alias("hours_per_customer"), "outage_days")

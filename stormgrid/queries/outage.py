@@ -140,6 +140,16 @@ def covered_outage_rate(spark, data_dir):
     return A.covered_outage_rate(_daily(spark, data_dir))
 
 
+def outage_episodes(spark, data_dir):
+    """Runs of consecutive outage days per county, as single events."""
+    return A.outage_episodes(_daily(spark, data_dir))
+
+
+def county_reliability(spark, data_dir):
+    """Customer-hours out per customer, per county and year."""
+    return A.county_reliability(_daily(spark, data_dir))
+
+
 # Test period of the period summary: a winter storm in early 2022.
 PERIOD_START = "2022-01-25"
 PERIOD_END = "2022-02-10"
@@ -404,3 +414,21 @@ SELECT state, fips_code, county, date, mx AS max_customers_out, sm AS sum_custom
        adj AS total_customers_adj, CASE WHEN adj > 0 THEN mx / adj ELSE 0.0 END AS outage_pct
 FROM j
 """
+
+OUTAGE_EPISODES_SQL = over_daily("""
+, d AS (SELECT fips_code, county, date, max(max_customers_out) AS peak, sum(sum_customers_out) AS total
+        FROM od WHERE outage_flag = 1 GROUP BY fips_code, county, date),
+r AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY fips_code, county ORDER BY date) AS INTEGER) AS run FROM d)
+SELECT fips_code, county, min(date) AS start_date, max(date) AS end_date, count(*) AS days,
+       max(peak) AS peak_customers_out, CAST(0.25 AS DOUBLE) * sum(total) AS customer_hours
+FROM r GROUP BY fips_code, county, run
+""")
+
+COUNTY_RELIABILITY_SQL = over_daily("""
+SELECT fips_code, county, year, max(total_customers_adj) AS customers,
+       CAST(0.25 AS DOUBLE) * sum(sum_customers_out) AS customer_hours,
+       CASE WHEN max(total_customers_adj) > 0
+            THEN CAST(0.25 AS DOUBLE) * sum(sum_customers_out) / max(total_customers_adj) END AS hours_per_customer,
+       CAST(sum(outage_flag) AS BIGINT) AS outage_days
+FROM od GROUP BY fips_code, county, year
+""")

@@ -34,6 +34,8 @@ CASES = [
     (outage, "covered_yearly_summary"),
     (outage, "covered_outage_rate"),
     (outage, "period_outage_summary"),
+    (outage, "outage_episodes"),
+    (outage, "county_reliability"),
     (storm, "storm_events_by_county"),
     (storm, "storm_daily"),
     (storm, "storm_event_rejects"),
@@ -75,6 +77,7 @@ ODD_CASES = {
     "top_counties_by_frequency",
     "county_year_heatmap",
     "duration_box_stats",
+    "outage_episodes",
     "storm_daily",
     "storm_event_rejects",
     "storm_events_latest_revision",
