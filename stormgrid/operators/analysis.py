@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stormgrid import config
 from stormgrid.operators.outages import add_impact_ratio, flag_significant_outage
 from stormgrid.operators.stats import approx_quantiles, box_stats, histogram
+from stormgrid.session import materialize
 
 SIG = "significant"
 
@@ -93,14 +94,26 @@ def largest_daily_peaks(df: DataFrame, k: int = 10) -> DataFrame:
 def sample_outage_days(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     """A repeatable sample of exactly min(n, outage days) rows without replacement.
 
-    Rows are ordered by a seeded 64-bit hash of their content, which depends neither on
-    partitioning nor on the order of rows, and the first n are kept: a top-n whose
-    partial steps keep n rows per task.
+    Rows are ranked by a seeded 64-bit hash of their content, which depends neither on
+    partitioning nor on row order, and the n smallest are kept. The hash is uniform, so a
+    threshold at about 2n / N of its range keeps the n smallest with a margin; only those
+    few rows reach the final top-n, never N rows or n rows per task. If the threshold
+    admits fewer than n rows it is doubled, so the answer stays exact.
     """
     cols = ["fips_code", "county", "date", "max_customers_out", "sum_customers_out"]
     pop = df.where(F.col("outage_flag") == 1).select(*cols)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return pop.withColumn("_h", h).orderBy("_h", *cols).limit(n).select(*cols)
+    pop = materialize(pop.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])), "outage_sample")
+    total = pop.count()
+    frac = 2.0 * n / total if total else 1.0
+    while frac < 1.0:
+        # keep hashes below lowest + frac x range; the hash range is [-2^63, 2^63)
+        cut = int(-(2**63) + frac * 2.0**64)
+        kept = pop.where(F.col("_h") < F.lit(cut))
+        if kept.count() >= n:
+            pop = kept
+            break
+        frac *= 2.0
+    return pop.orderBy("_h", *cols).limit(n).select(*cols)
 
 
 # ---------------------------------------------------------------------------------------
