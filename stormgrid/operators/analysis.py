@@ -37,6 +37,31 @@ def rint2(c: Column) -> Column:
     return F.rint(c * 100.0) / 100.0
 
 
+def select_cohort(
+    df: DataFrame,
+    since_year: int | None = None,
+    outage: bool = False,
+    covered: bool = False,
+    significant: bool = False,
+) -> DataFrame:
+    """The row subsets the analyses use: from a year on, outage days, covered years, significant days."""
+    if since_year is not None:
+        df = df.where(F.col("year") >= since_year)
+    if outage:
+        df = df.where(F.col("outage_flag") == 1)
+    if covered:
+        df = df.where(F.col("coverage_available") == 1)
+    if significant:
+        df = with_significant(df).where(F.col(SIG) == 1)
+    return df
+
+
+def sorted_preview(df: DataFrame, by=("fips_code", "date"), n: int | None = None) -> DataFrame:
+    """Rows in ascending order of `by`, or their first `n` (a top-n, not a full sort)."""
+    out = df.orderBy(*by)
+    return out.limit(n) if n is not None else out
+
+
 # ---------------------------------------------------------------------------------------
 # Rankings
 # ---------------------------------------------------------------------------------------

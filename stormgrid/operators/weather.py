@@ -31,11 +31,16 @@ def mapped_stations(mapping: DataFrame) -> DataFrame:
     return bounded_broadcast(m, config.MAX_STATION_ROWS)
 
 
+def attach_station_county(station_days: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Inner join of the station's county; stations without a county drop out."""
+    return station_days.join(mapped_stations(mapping), "station_id", "inner")
+
+
 def filter_weather_observations(obs: DataFrame, mapping: DataFrame, elements=config.WEATHER_ELEMENTS, years=config.YEARS) -> DataFrame:
     """In-period observations of mapped stations, kept elements, passing quality, with a value;
     each row gains its station's county by a map-side broadcast join."""
     o = observations_in_period(obs, years).where(kept_observation(elements) & F.col("value").isNotNull())
-    return o.join(mapped_stations(mapping), "station_id", "inner")
+    return attach_station_county(o, mapping)
 
 
 def pivot_weather_elements(obs: DataFrame, elements=config.WEATHER_ELEMENTS, order_col: str = "line_no") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid import config
+from stormgrid.sources.sinks import union_by_name
 
 log = logging.getLogger(__name__)
 
@@ -85,9 +86,7 @@ def scan_outage_files(
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in OUTAGE_COLUMNS)).withColumn(
             "run_start_time", F.col("run_start_time").cast("timestamp_ntz")
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+    out = union_by_name(frames)
     return out.select(
         *[F.col(c).cast("string") for c in OUTAGE_COLUMNS[:4]],
         F.col("run_start_time").try_cast("timestamp_ntz").alias("run_start_time"),

@@ -32,6 +32,14 @@ def write_table(
     w.save(path)
 
 
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Union all of frames aligned by column name, keeping duplicates; absent columns are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
