@@ -174,9 +174,14 @@ def merge_station_mappings(primary: DataFrame, fallback: DataFrame, primary_sour
 
 
 def build_station_county(lookups, catalog, obs, centroids, region=config.HOME, years=config.YEARS) -> DataFrame:
-    """Looked-up county where a lookup exists, else the nearest in-state centroid."""
+    """Looked-up county where a lookup exists, else the nearest in-state centroid.
+
+    The mapping (one row per station) is written once to the shared folder, so the
+    observations scanned to find active stations are read a single time however often
+    the mapping is joined and size-checked later.
+    """
     fallback = station_nearest_centroid(catalog, obs, centroids, region, years)
-    return merge_station_mappings(primary_mapping(lookups), fallback, "fcc", "centroid")
+    return materialize(merge_station_mappings(primary_mapping(lookups), fallback, "fcc", "centroid"), "station_county")
 
 
 def centroid_distance_report(nearest: DataFrame, km_per_degree: float = config.KM_PER_DEGREE, far: float = 0.5) -> DataFrame:

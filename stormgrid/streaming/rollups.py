@@ -15,10 +15,11 @@ from stormgrid.operators.stations import observations_in_period
 BATCH = "batch_id"
 
 
-def _append_batch(path: str, keys: list[str]):
-    """A foreachBatch sink writing the changed rows of batch `b` into partition batch_id=b.
+def _append_batch(path: str, keys: list[str], prefix: tuple[str, ...] = ()):
+    """A foreachBatch sink writing the changed rows of batch `b` into partition batch_id=b
+    (under the `prefix` partition columns, if any).
 
-    Dynamic partition overwrite replaces only that batch's partition, so a re-run batch
+    Dynamic partition overwrite replaces only that batch's partitions, so a re-run batch
     is written once.
     """
 
@@ -27,7 +28,7 @@ def _append_batch(path: str, keys: list[str]):
             batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(*prefix, BATCH)
             .parquet(path)
         )
 
@@ -155,14 +156,19 @@ def weather_daily_stream(
     state = kept.groupBy(*STATION_DAY_KEYS).agg(*aggs)
     station_log = f"{log_dir}/station_days"
     county_log = f"{log_dir}/county_days"
-    log_station_days = _append_batch(station_log, STATION_DAY_KEYS)
+    # The station-day log is partitioned by month as well, so recomputing the touched
+    # county-days reads only the months this batch touched.
+    log_station_days = _append_batch(station_log, STATION_DAY_KEYS, prefix=("month",))
     log_county_days = _append_batch(county_log, ["fips_code", "date"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log_station_days(batch, batch_id)
+        log_station_days(batch.withColumn("month", F.substring("date", 1, 6)), batch_id)
         spark = batch.sparkSession
-        touched = spark.read.parquet(station_log).where(F.col(BATCH) == batch_id).select("fips_code", "date").distinct()
-        history = spark.read.parquet(station_log).join(touched, ["fips_code", "date"], "left_semi")
+        log = spark.read.parquet(station_log)
+        this_batch = log.where(F.col(BATCH) == batch_id)
+        months = [r["month"] for r in this_batch.select("month").distinct().collect()]  # at most one per month
+        touched = this_batch.select("fips_code", "date").distinct()
+        history = log.where(F.col("month").isin(months)).drop("month").join(touched, ["fips_code", "date"], "left_semi")
         station_days = latest_versions(history, STATION_DAY_KEYS)
         wide = station_days.select(
             "station_id",
