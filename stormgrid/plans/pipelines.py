@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from stormgrid import config
 from stormgrid.operators import features as FE
 from stormgrid.operators import outages as O
+from stormgrid.operators import quality as Q
+from stormgrid.operators import spatial as G
 from stormgrid.operators import stations as T
 from stormgrid.operators import storms as S
 from stormgrid.operators import weather as W
@@ -88,7 +90,35 @@ def build_outage_daily_by_year(
     return spark.read.parquet(final_path).select(*O.OUTAGE_DAILY_COLUMNS)
 
 
-STAGES = ("station_county", "outage_daily", "weather_daily", "storm_daily", "county_day_features")
+STAGES = ("station_county", "outage_daily", "weather_daily", "storm_daily", "county_day_features", "reports")
+
+
+def _reports(spark: SparkSession, t: Tables, path: dict, region, years) -> dict[str, DataFrame]:
+    """Data-quality reports and rejected rows of a build, computed from the written tables
+    where they exist and from the inputs otherwise."""
+    outage = spark.read.parquet(path["outage_daily"])
+    weather = spark.read.parquet(path["weather_daily"])
+    storm = spark.read.parquet(path["storm_daily"])
+    mapping = spark.read.parquet(path["station_county"])
+    readings = t.outage_readings
+    files = O.choose_outage_files(readings, years)
+    active = T.active_stations(t.station_catalog, t.weather_obs, region, years)
+    return {
+        "outage_filter_retention": Q.outage_filter_retention(readings, files, region),
+        "outage_reading_rejects": O.reading_rejects(O.select_outage_files(readings, files)),
+        "enrichment_match_report": Q.enrichment_match_report(outage),
+        "outage_daily_profile": Q.table_profile(outage),
+        "mapping_source_report": T.mapping_source_report(mapping),
+        "unlocated_stations": G.unlocated_points(active, G.locate_points_in_counties(active, t.county_boundaries)),
+        "weather_filter_retention": W.weather_filter_retention(t.weather_obs, mapping, years=years),
+        "weather_completeness": W.weather_completeness(weather),
+        "weather_daily_profile": Q.table_profile(weather),
+        "storm_filter_retention": S.storm_filter_retention(t.storm_events, region, years),
+        "storm_event_rejects": S.storm_event_rejects(t.storm_events, t.zone_crosswalk, region, years),
+        "zone_mapping_report": S.zone_mapping_report(t.storm_events, t.zone_crosswalk, region, years),
+        "storm_category_coverage": S.storm_category_coverage(storm),
+        "storm_daily_profile": Q.table_profile(storm),
+    }
 
 
 def build_all_daily_tables(
@@ -103,7 +133,9 @@ def build_all_daily_tables(
 
     Every stage is written under `work_dir` and committed; a rerun with the same
     `work_dir` skips committed stages and reads their tables back. The outage stage
-    resumes by year inside itself. Returns the feature table as written, partitioned by year.
+    resumes by year inside itself. A last stage writes the data-quality reports and the
+    rejected rows under `work_dir/reports`. Returns the feature table as written,
+    partitioned by year.
     """
     t = Tables(spark, data_dir)
     commits = CommitLog(spark, f"{work_dir}/_stages")
@@ -142,6 +174,13 @@ def build_all_daily_tables(
         )
         write_table(feats, path["county_day_features"], sort_by=KEY_ORDER, partition_by=["year"])
         finish("county_day_features")
+    if "reports" not in done:
+        for name, report in _reports(spark, t, path, region, years).items():
+            report.write.mode("overwrite").parquet(f"{work_dir}/reports/{name}")
+        matched = spark.read.parquet(f"{work_dir}/reports/enrichment_match_report").orderBy("year").collect()
+        for r in matched:
+            log.info("year %s: %.1f%% of county-days matched a customer count; coverage %s", r.year, r.match_pct, r.coverage_available)
+        finish("reports")
     return spark.read.parquet(path["county_day_features"]).select(*FE.FEATURE_COLUMNS)
 
 

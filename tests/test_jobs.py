@@ -50,6 +50,9 @@ def test_build_all_resumes(spark, scratch):
         P.build_all_daily_tables(spark, d, work, stop_after=2)
     result = P.build_all_daily_tables(spark, d, work)
     assert_same_rows(result, duck(d), features.COUNTY_DAY_FEATURES_SQL, scratch)
+    assert spark.read.parquet(f"{work}/reports/storm_category_coverage").count() == 10
+    assert spark.read.parquet(f"{work}/reports/outage_reading_rejects").count() > 0
+    assert spark.read.parquet(f"{work}/county_day_features").select("year").distinct().count() == 10
 
 
 def test_plans_have_no_python_udfs_and_push_filters(spark):
