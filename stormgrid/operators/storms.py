@@ -104,14 +104,18 @@ def map_events_to_counties(events: DataFrame, crosswalk: DataFrame, region: conf
     county of the zone (damage and casualties copied whole). Unmatched zones and marine
     events drop out.
 
-    The crosswalk has one row per zone and county of a state, a few thousand at most; it
-    is broadcast once its row count is checked.
+    One scan of the events and one broadcast left join: only zone events can match a
+    crosswalk pair, so county events pass through once. The crosswalk has one row per zone
+    and county of a state, a few thousand at most; it is broadcast once its row count is
+    checked.
     """
-    p = parsed_events(events)
-    county = p.where(F.col("cz_type") == "C").withColumn("fips_code", fips_from_parts("state_fips2", "zone"))
-    pairs = bounded_broadcast(zone_county_pairs(crosswalk, region), config.MAX_COUNTY_ROWS)
-    zone = p.where(F.col("cz_type") == "Z").join(pairs, "zone", "inner")
-    return county.select(*LOCATED_COLUMNS).unionByName(zone.select(*LOCATED_COLUMNS))
+    p = parsed_events(events).where(F.col("cz_type").isin("C", "Z"))
+    pairs = zone_county_pairs(crosswalk, region).select(F.col("zone").alias("_zone"), F.col("fips_code").alias("_fips"))
+    pairs = bounded_broadcast(pairs, config.MAX_COUNTY_ROWS)
+    j = p.join(pairs, (F.col("cz_type") == "Z") & (F.col("zone") == F.col("_zone")), "left")
+    j = j.where((F.col("cz_type") == "C") | F.col("_fips").isNotNull())
+    fips = F.when(F.col("cz_type") == "C", fips_from_parts("state_fips2", "zone")).otherwise(F.col("_fips"))
+    return j.withColumn("fips_code", fips).select(*LOCATED_COLUMNS)
 
 
 def storm_events_by_county(events: DataFrame, crosswalk: DataFrame, region=config.HOME, years=config.YEARS) -> DataFrame:
