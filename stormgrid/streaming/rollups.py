@@ -156,19 +156,19 @@ def weather_daily_stream(
     state = kept.groupBy(*STATION_DAY_KEYS).agg(*aggs)
     station_log = f"{log_dir}/station_days"
     county_log = f"{log_dir}/county_days"
-    # The station-day log is partitioned by month as well, so recomputing the touched
-    # county-days reads only the months this batch touched.
-    log_station_days = _append_batch(station_log, STATION_DAY_KEYS, prefix=("month",))
+    log_station_days = _append_batch(station_log, STATION_DAY_KEYS)
     log_county_days = _append_batch(county_log, ["fips_code", "date"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log_station_days(batch.withColumn("month", F.substring("date", 1, 6)), batch_id)
+        # Station-days are logged sorted by day, so the day range of a batch skips the
+        # row groups of other days when the touched county-days are recomputed.
+        log_station_days(batch.sortWithinPartitions("date"), batch_id)
         spark = batch.sparkSession
         log = spark.read.parquet(station_log)
         this_batch = log.where(F.col(BATCH) == batch_id)
-        months = [r["month"] for r in this_batch.select("month").distinct().collect()]  # at most one per month
+        lo, hi = this_batch.agg(F.min("date"), F.max("date")).first()
         touched = this_batch.select("fips_code", "date").distinct()
-        history = log.where(F.col("month").isin(months)).drop("month").join(touched, ["fips_code", "date"], "left_semi")
+        history = log.where(F.col("date").between(lo, hi)).join(touched, ["fips_code", "date"], "left_semi")
         station_days = latest_versions(history, STATION_DAY_KEYS)
         wide = station_days.select(
             "station_id",
