@@ -187,3 +187,39 @@ def build_all_daily_tables(
 def write_outage_daily_all_states(df: DataFrame, path: str) -> None:
     """The all-states table partitioned by state and year."""
     write_table(df.withColumn("year", F.year("date")), path, sort_by=KEY_ORDER, partition_by=["state", "year"])
+
+
+def merge_event_revisions(current: DataFrame | None, incoming: DataFrame, years=config.YEARS) -> DataFrame:
+    """Upsert of one storm file into the events table: per event id, the row of the newest
+    revision wins, whichever of the two it comes from."""
+    both = incoming if current is None else current.unionByName(incoming)
+    return S.latest_event_revision(both, years)
+
+
+def load_event_files(
+    events: DataFrame, work_dir: str, order: list[str] | None = None, years=config.YEARS, stop_after: int | None = None
+) -> DataFrame:
+    """Merge the storm files into the events table one file at a time, in `order` (by name if
+    not given); every merge writes a new version of the table and is committed, so a rerun
+    resumes after the last merged file. The result does not depend on the order.
+    """
+    spark = events.sparkSession
+    commits = CommitLog(spark, f"{work_dir}/_merged")
+    files = order or sorted(r["source_file"] for r in S.select_event_files(events, years).select("source_file").distinct().collect())
+    done = commits.committed()
+    current = None
+    steps = 0
+    for i, f in enumerate(files):
+        path = f"{work_dir}/events/v{i:05d}"
+        if f"file={f}" in done:
+            current = spark.read.parquet(path)
+            continue
+        merged = merge_event_revisions(current, events.where(F.col("source_file") == f), years)
+        merged.write.mode("overwrite").parquet(path)
+        commits.commit(f"file={f}", i)
+        current = spark.read.parquet(path)
+        steps += 1
+        _stop_check(steps, stop_after)
+    if current is None:
+        return S.latest_event_revision(events.limit(0), years)
+    return current.select(*S.EVENT_COLUMNS)

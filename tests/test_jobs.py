@@ -7,7 +7,7 @@ from compare import assert_same_rows, duck
 from conftest import data_dir
 from stormgrid.operators import model as M
 from stormgrid.plans import pipelines as P
-from stormgrid.queries import features, outage
+from stormgrid.queries import features, outage, storm
 from stormgrid.session import new_work_dir
 from stormgrid.sources.sinks import BuildInterrupted
 from stormgrid.sources.tables import Tables
@@ -73,3 +73,17 @@ def test_classifier_beats_chance_on_later_years(spark):
     assert scored.select(F.countDistinct("score")).collect()[0][0] > 2
     assert M.area_under_roc(scored) >= 0.65
     feats.unpersist()
+
+
+def test_event_files_merged_in_any_order_give_the_latest_revisions(spark, scratch):
+    d = data_dir("odd")
+    events = Tables(spark, d).storm_events
+    files = sorted(r.source_file for r in events.select("source_file").distinct().collect())
+    files = [f for f in files if "_d2013_" not in f and "_d2024_" not in f]
+    forward = P.load_event_files(events, new_work_dir(spark, "test_merge_fwd"), order=files)
+    work = new_work_dir(spark, "test_merge_back")
+    with pytest.raises(BuildInterrupted):
+        P.load_event_files(events, work, order=list(reversed(files)), stop_after=4)
+    backward = P.load_event_files(events, work, order=list(reversed(files)))
+    for result in (forward, backward):
+        assert_same_rows(result, duck(d), storm.STORM_EVENTS_LATEST_REVISION_SQL, scratch)
