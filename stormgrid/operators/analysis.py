@@ -425,3 +425,29 @@ def county_reliability(df: DataFrame, interval_hours: float = config.INTERVAL_HO
     )
     per = F.when(F.col("customers") > 0, F.col("customer_hours") / F.col("customers"))
     return g.select("fips_code", "county", "year", "customers", "customer_hours", per.alias("hours_per_customer"), "outage_days")
+
+
+def storm_outage_lag(features: DataFrame, max_lag: int = 3) -> DataFrame:
+    """Outage rates on the days after a storm: for each storm category and each lag 0 to
+    `max_lag`, the county-days `lag` days after a county-day flagged with that category,
+    and the share of them with an outage and with a significant outage.
+
+    Storm county-days (unique per code and day) are spread to their following days by a
+    short explode and joined to the feature table on code and day, so the work is one
+    join of the small spread table with the dense one, not a window over the dense table.
+    """
+    cats = list(config.STORM_CATEGORIES) + [config.OTHER_CATEGORY]
+    d = with_significant(features)
+    storms = d.where(F.col("total_events") > 0).select("fips_code", "date", *cats).dropDuplicates(["fips_code", "date"])
+    tags = F.filter(F.array(*[F.when(F.col(c) == 1, F.lit(c)) for c in cats]), lambda x: x.isNotNull())
+    spread = (
+        storms.select("fips_code", "date", F.explode(tags).alias("category"))
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+        .select("fips_code", F.date_add("date", F.col("lag")).alias("date"), "category", "lag")
+    )
+    j = spread.join(d.select("fips_code", "date", "outage_flag", SIG), ["fips_code", "date"], "inner")
+    return j.groupBy("category", "lag").agg(
+        F.count(F.lit(1)).alias("county_days"),
+        _pct(F.avg(F.col("outage_flag").cast("double"))).alias("outage_day_pct"),
+        _pct(F.avg(F.col(SIG).cast("double"))).alias("significant_pct"),
+    ).select("category", F.col("lag").cast("int").alias("lag"), "county_days", "outage_day_pct", "significant_pct")

@@ -36,6 +36,11 @@ def storm_outage_cooccurrence(spark, data_dir):
     return A.storm_outage_cooccurrence(county_day_features(spark, data_dir))
 
 
+def storm_outage_lag(spark, data_dir):
+    """Outage rates on each of the first days after a storm day, per storm category."""
+    return A.storm_outage_lag(county_day_features(spark, data_dir))
+
+
 def outage_daily_profile(spark, data_dir):
     return Q.table_profile(QO.outage_daily(spark, data_dir))
 
@@ -109,6 +114,17 @@ STORM_OUTAGE_COOCCURRENCE_SQL = over_features(
     + " AND ".join(f"{c} = 0" for c in list(config.STORM_CATEGORIES) + ["other"])
 )
 
+_CATS = list(config.STORM_CATEGORIES) + ["other"]
+STORM_OUTAGE_LAG_SQL = over_features(
+    ", s AS (SELECT DISTINCT fips_code, date, " + ", ".join(_CATS) + " FROM f WHERE total_events > 0), "
+    "t AS (" + " UNION ALL ".join(f"SELECT fips_code, date, '{c}' AS category FROM s WHERE {c} = 1" for c in _CATS) + "), "
+    "sp AS (SELECT fips_code, CAST(date + INTERVAL (l) DAY AS DATE) AS date, category, l AS lag "
+    "FROM t, range(0, 4) AS r(l)) "
+    "SELECT sp.category, CAST(sp.lag AS INTEGER) AS lag, count(*) AS county_days, "
+    "100.0 * avg(f.outage_flag) AS outage_day_pct, 100.0 * avg(f.significant) AS significant_pct "
+    "FROM sp JOIN f ON f.fips_code = sp.fips_code AND f.date = sp.date GROUP BY sp.category, sp.lag"
+)
+
 
 def profile_sql(table_sql: str, columns) -> str:
     """Reference profile of a table: one row per column with the table-wide figures."""

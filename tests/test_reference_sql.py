@@ -62,6 +62,7 @@ CASES = [
     (features, "county_year_summary"),
     (features, "outage_rate_by_tmin_band"),
     (features, "storm_outage_cooccurrence"),
+    (features, "storm_outage_lag"),
     (features, "outage_daily_profile"),
     (features, "weather_daily_profile"),
     (features, "storm_daily_profile"),
