@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stormgrid.operators.outages import OUTAGE_DAILY_COLUMNS
 from stormgrid.operators.storms import FLAG_COLUMNS, STORM_DAILY_COLUMNS

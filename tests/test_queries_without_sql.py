@@ -1,8 +1,6 @@
 """Queries whose answer is not fixed by a statement: checked against exact answers and promises."""
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from compare import duck
 from conftest import data_dir
