@@ -5,10 +5,12 @@ Every function takes a session and the folder of the tables and returns a DataFr
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.llm import language, toxicity
+from stormgrid.llm import language, near_duplicates, packing, tokens, toxicity
 from stormgrid.llm.samples import fold
 
 
@@ -31,3 +33,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = language.identify_language(docs, language.language_samples(docs.filter(fold("doc_id", 5) != 0)))
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 85% equal word shingles, and which document of each group stays."""
+    found = near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """All documents as token pieces packed into training sequences of 4,096 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), tokenizer_folder)
+
+
+def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Pieces with their checksum and place; the tokenizer's folder defaults to TOKENIZER_DIR."""
+    file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = tokens.tokenize(documents, file, piece_tokens=4096, end_id=1)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
