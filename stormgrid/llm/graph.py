@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from stormgrid.session import materialize
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has a single link, to a node that has none itself."""
+    ends = edges.select("node", F.lit(1).alias("out"), F.lit(0).alias("into")).union(edges.select("other", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).filter("out > 1 or out = 1 and into = 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """`node` and `component` (its smallest reachable node) of every node except the smallest ones themselves.
 
@@ -19,8 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     larger, smaller = F.greatest(a, b).alias("node"), F.least(a, b).alias("other")
     edges = materialize(links.filter(F.col(a) != F.col(b)).select(larger, smaller).distinct(), "components")
-    state = None
-    while state != (state := edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()):
+    while not _are_stars(edges):
         both = edges.union(edges.select("other", "node"))
         least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
         large = both.filter(F.col("other") > F.col("node")).join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))

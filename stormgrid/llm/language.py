@@ -13,7 +13,6 @@ thousands of blocks through the automata at once, and costs all languages the sa
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormgrid.llm.samples import labelled_sample
-from stormgrid.llm.texts import flat, slices
+from stormgrid.llm.texts import flat, with_text_columns
 
 DOCS_PER_LANGUAGE = 80  # bound on the documents sampled for each language
 CHARS_PER_DOC = 400  # bound on what one sampled document adds to its language's labelled text
@@ -145,29 +144,23 @@ def language_samples(
 
 
 def identify_language(documents: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
-    """`doc_id`, `lang_pred` and `score` of every document, from its whole text.
+    """`documents` with `lang_pred` and `score`, each from its whole text.
 
     `score` is the winner's share when each language weighs 2**-bits. A text that is null or
     has no letter is `und` with score 0, and so is every text when `samples` is empty. Ties go
-    to the language that sorts first. Repeated rows are judged each; other columns are not read.
+    to the language that sorts first. Repeated rows are judged each, and columns with the
+    names of the new ones are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(samples)  # bounded by the sample's parameters
     names = np.array([lang for lang, _ in samples] + [UNKNOWN], dtype=object)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                texts = batch.column("text")
-                best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-                lettered = np.array([t is not None and LETTER.search(t) is not None for t in texts.to_pylist()], bool)
-                if len(shared.value) and lettered.any():
-                    bits = phrase_bits(texts, shared.value)
-                    least = bits.min(1)
-                    share = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
-                    best, score = np.where(lettered, bits.argmin(1), best), np.where(lettered, share, 0.0)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score, pa.float64())], ["doc_id", "lang_pred", "score"]
-                )
-
-    slim = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return slim.mapInArrow(judge, "doc_id long, lang_pred string, score double")
+    def judge(texts: pa.Array) -> list[pa.Array]:
+        best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+        lettered = np.array([t is not None and LETTER.search(t) is not None for t in texts.to_pylist()], bool)
+        if len(shared.value) and lettered.any():
+            bits = phrase_bits(texts, shared.value)
+            share = 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1)
+            best, score = np.where(lettered, bits.argmin(1), best), np.where(lettered, share, 0.0)
+        return [pa.array(names[best], pa.string()), pa.array(score, pa.float64())]
+
+    return with_text_columns(documents, judge, "lang_pred string, score double")

@@ -198,11 +198,11 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     placed = materialize(placed.join(split, "bucket", "left_semi"), "near-duplicates")
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-    rest = x.join(y, apart).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    more = materialize(_confirmed(_likely(rest, own, percent / 100), documents, percent), "near-duplicates")
-    if not more.isEmpty():
+    if not placed.isEmpty():
+        x, y = placed.alias("x"), placed.alias("y")
+        apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
+        rest = x.join(y, apart).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+        more = _confirmed(_likely(rest, own, percent / 100), documents, percent)
         found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     classes = classes.join(found, F.col("class") == F.col("node"), "left").select("key1", "key2", F.coalesce("component", "class").alias("component"))

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.llm import language, near_duplicates, packing, tokens, toxicity
+from stormgrid.llm import language, mixing, near_duplicates, packing, tokens, toxicity
 from stormgrid.llm.samples import fold
 
 
@@ -20,7 +20,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is; a quarter of the documents is held out from training."""
-    docs = _table(spark, folder, "documents")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").filter(fold("doc_id", 4) != 2)
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     return scores.select(
@@ -31,7 +31,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document; a fifth of the documents is held out from training."""
     docs = _table(spark, folder, "documents")
-    found = language.identify_language(docs, language.language_samples(docs.filter(fold("doc_id", 5) != 0)))
+    found = language.identify_language(docs.select("doc_id", "text"), language.language_samples(docs.filter(fold("doc_id", 5) != 0)))
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
 
 
@@ -51,3 +51,20 @@ def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) ->
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = tokens.tokenize(documents, file, piece_tokens=4096, end_id=1)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
+
+
+# Shares of the token budget by text form; languages and sources share by a power of their size.
+FORM_WEIGHTS = {("note",): 0.05, ("article",): 0.6, ("long read",): 0.35}
+
+
+def mixing_levels() -> dict[str, Column]:
+    """Text form, language and source of a document."""
+    size = F.coalesce(F.length("text"), F.lit(0))
+    form = F.when(size < 500, "note").when(size < 5000, "article").otherwise("long read")
+    return {"form": form, "lang": F.col("lang"), "source": F.col("source")}
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A training mix of 80% of all tokens with target weights; small sources may repeat up to four times."""
+    docs = _table(spark, folder, "documents")
+    return mixing.mix_sources(docs, mixing_levels(), budget_share=0.8, weights=FORM_WEIGHTS, max_epochs=4)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 # Bytes of text handled at a time. It bounds the memory of the numpy steps, which need some
 # tens of bytes per byte of text; a longer text is a slice of its own.
@@ -34,3 +36,20 @@ def flat(texts: pa.Array, gap: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndar
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(sizes + gap)
     return data, ends - sizes, ends
+
+
+def with_text_columns(documents: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], added: str) -> DataFrame:
+    """`documents` with the columns that `compute` derives from their whole texts.
+
+    `added` is the columns' schema; they replace columns of the same names. Each row is handled
+    where it is read, so nothing is shuffled.
+    """
+    new = T.StructType.fromDDL(added)
+    kept = documents.drop(*new.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                yield pa.RecordBatch.from_arrays(batch.columns + compute(batch.column("text")), batch.schema.names + new.names)
+
+    return kept.mapInArrow(run, T.StructType(kept.schema.fields + new.fields))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormgrid.llm.samples import labelled_sample
-from stormgrid.llm.texts import flat, slices
+from stormgrid.llm.texts import flat, with_text_columns
 
 GRAMS = (3, 4, 5, 6)  # lengths of the n-grams in bytes, with the separators at a word's ends
 BUCKET_BITS = 18  # n-grams share 2**18 embeddings by hash
@@ -214,21 +214,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, docs_per_label: int =
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and `score` (0 to 1) of every document, from its whole text.
+    """`documents` with `score` (0 to 1), each from its whole text.
 
     Null and empty texts get the score of a text without any known n-gram. Repeated rows are
-    scored each. Other columns are not read.
+    scored each, and a column named `score` is replaced.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)  # fixed size: one number for each bucket
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                odds = m.slope * _highest(m.weights, batch.column("text")) + m.offset
-                p = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p, pa.float64())], ["doc_id", "score"])
-
-    slim = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return slim.mapInArrow(score, "doc_id long, score double")
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # fixed size: one number for each bucket
+
+    def score(texts: pa.Array) -> list[pa.Array]:
+        odds = shared.value.slope * _highest(shared.value.weights, texts) + shared.value.offset
+        return [pa.array(1 / (1 + np.exp(-np.clip(odds, -50, 50))), pa.float64())]
+
+    return with_text_columns(documents, score, "score double")
