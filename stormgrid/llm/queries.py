@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.llm import language, mixing, near_duplicates, packing, tokens, toxicity
+from stormgrid.llm import language, license_notices, mixing, near_duplicates, packing, page_text, search, tokens, toxicity, warc, winnowing
 from stormgrid.llm.samples import fold
+from stormgrid.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +69,52 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """A training mix of 80% of all tokens with target weights; small sources may repeat up to four times."""
     docs = _table(spark, folder, "documents")
     return mixing.mix_sources(docs, mixing_levels(), budget_share=0.8, weights=FORM_WEIGHTS, max_epochs=4)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product, in whole 64ths."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), search.quantised("embedding", 64).alias("vector"))
+    vectors = vectors.filter(F.col("vector").isNotNull())
+    return search.top_k(vectors.filter(F.col("id") % 20 == 0), vectors, k=20)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back, with equal payloads stored once."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    The edited copy has its second half replaced by the opening of the next document. A good
+    fingerprint still resembles it, and doesn't resemble the next document.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = winnowing.with_next(docs, "text").withColumn("n_chars", F.length("text").cast("long"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    kept = F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half)
+    docs = docs.withColumn("edited", F.concat(kept, F.substring("next_text", F.lit(1), half)))
+    marks = {name: winnowing.fingerprint(F.col(name)) for name in ("text", "edited", "next_text")}
+    marked = docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *(c.alias(f"{name}_marks") for name, c in marks.items()))
+    return marked.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        winnowing.as_text(F.col("text_marks")).alias("fingerprint"),
+        winnowing.as_text(F.col("edited_marks")).alias("edited_fingerprint"),
+        winnowing.likeness(F.col("text_marks"), F.col("edited_marks")).alias("near_edited"),
+        winnowing.likeness(F.col("text_marks"), F.col("next_text_marks")).alias("near_next"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = page_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_with_license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, with their place."""
+    return license_notices.find_notices(_table(spark, folder, "documents"))

@@ -38,18 +38,19 @@ def flat(texts: pa.Array, gap: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndar
     return data, ends - sizes, ends
 
 
-def with_text_columns(documents: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], added: str) -> DataFrame:
-    """`documents` with the columns that `compute` derives from their whole texts.
+def with_text_columns(documents: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], added: str, column: str = "text", keep: bool = True) -> DataFrame:
+    """`documents` with the columns that `compute` derives from the whole texts of `column`.
 
-    `added` is the columns' schema; they replace columns of the same names. Each row is handled
-    where it is read, so nothing is shuffled.
+    `added` is the new columns' schema; they replace columns of the same names. Without `keep`
+    the text itself is left out. Each row is handled where it is read, so nothing is shuffled.
     """
     new = T.StructType.fromDDL(added)
-    kept = documents.drop(*new.names)
+    given = documents.drop(*(c for c in new.names if c != column))
+    kept = [c for c in given.columns if keep or c != column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text"):
-                yield pa.RecordBatch.from_arrays(batch.columns + compute(batch.column("text")), batch.schema.names + new.names)
+            for batch in slices(whole, column):
+                yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + compute(batch.column(column)), kept + new.names)
 
-    return kept.mapInArrow(run, T.StructType(kept.schema.fields + new.fields))
+    return given.mapInArrow(run, T.StructType([given.schema[c] for c in kept] + new.fields))
