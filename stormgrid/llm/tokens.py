@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +14,17 @@ from pyspark.sql import functions as F
 
 from stormgrid.llm.texts import slices
 
+# Byte-level vocabularies write each byte as a printable character: itself, or one from 256 on
+# for the bytes that aren't printable in Latin-1, in their order.
+UNPRINTABLE = [b for b in range(256) if b < 33 or 127 <= b <= 160 or b == 173]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(UNPRINTABLE)}
+
 WORDS_KEPT = 1_000_000  # bound on the words whose ids a Python worker remembers
 
 
-class WordTokenizer:
-    """Ids of texts by a tokenizer that ignores case, drops white space and splits words from punctuation.
+class WordTokenizer(dict):
+    """Ids of words by a tokenizer that ignores case, drops white space and splits words from punctuation,
+    with a byte-level vocabulary.
 
     Such a tokenizer gives a text the ids of its words in turn, so a word is encoded when it
     first comes up and looked up after that.
@@ -25,29 +33,29 @@ class WordTokenizer:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_str(definition).encode_batch_fast
-        self._words: dict[str, bytes] = {"": b""}
+        super().__init__({"": b""})
+        tokenizer = Tokenizer.from_str(definition)
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """The word without case and closing mark, if its ids don't depend on them, and the mark."""
+    def __missing__(self, word: str) -> bytes:
         core, mark = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
         # Lower case of these two letters depends on their neighbours or takes two characters.
-        return (core.lower(), mark) if core.isalpha() and "Σ" not in core and "İ" not in core else (word, "")
+        low = core.lower() if core.isalpha() and "Σ" not in core and "İ" not in core else ""
+        if low and (mark or low != word):
+            found = self[low] + self[mark]
+        elif low and is_normalized("NFC", low):  # letters alone go straight to the merges
+            found = array("I", [part.id for part in self._merge(low.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+        else:
+            found = array("I", self._encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
-        """Unsigned 32-bit little-endian ids of each text; none for a null text."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self._words) > WORDS_KEPT:
-            self._words = {"": b""}
-        known = self._words
-        new = {word: self._parts(word) for words in split for word in words if word not in known}
-        parts = list(dict.fromkeys(p for pair in new.values() for p in pair if p not in known))
-        for part, found in zip(parts, self._encode(parts, add_special_tokens=False)):
-            known[part] = np.array(found.ids, "<u4").tobytes()
-        for word, (core, mark) in new.items():
-            known[word] = known[core] + known[mark]
-        return [b"".join([known[word] for word in words]) for words in split]
+        """Unsigned 32-bit ids of each text in the machine's (little-endian) order; none for a null text."""
+        if len(self) > WORDS_KEPT:
+            self.clear()
+            self[""] = b""
+        return [b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) for text in texts]
 
 
 @lru_cache(maxsize=1)  # one for each Python worker
