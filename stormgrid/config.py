@@ -95,3 +95,5 @@ KM_PER_DEGREE = 111.0
 MAX_COUNTY_ROWS = 100_000
 # Station tables hold one row per weather station (about 130,000 world-wide).
 MAX_STATION_ROWS = 2_000_000
+# Ids of storm events that stand in several revisions of a file.
+MAX_REPEATED_EVENTS = 2_000_000

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from stormgrid.functions.codes import _col
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A count written as a non-negative integer in digits only.
-CLEAN_COUNT_PATTERN = r"^[0-9]+$"
+CLEAN_COUNT_PATTERN = r"^[0-9]+\z"
 # Text that stands for a missing count.
 MISSING_TOKENS = ("", "NA")
 
@@ -29,15 +29,15 @@ def decimal_or_zero(c) -> Column:
 
 
 def truncated_count(c) -> Column:
-    """Customer count from text: a decimal number truncated toward zero, anything else 0."""
-    v = decimal_or_zero(c)
-    return F.when(v.isNull() | F.isnan(v), F.lit(0)).otherwise(v.cast("long")).cast("long")
+    """Customer count from text: a decimal number truncated toward zero; anything else is 0,
+    a number too large for a count included."""
+    return F.coalesce(decimal_or_zero(c).try_cast("long"), F.lit(0).cast("long"))
 
 
 def count_text_reason(c) -> Column:
     """Why a count text is not a clean whole number: missing, fraction, invalid; null if clean."""
     raw = _col(c)
-    t = F.trim(raw)
+    t = F.regexp_replace(raw, r"^\s+|\s+\z", "")
     return (
         F.when(raw.rlike(CLEAN_COUNT_PATTERN), F.lit(None).cast("string"))
         .when(raw.isNull() | t.isin(*MISSING_TOKENS), F.lit("missing"))

@@ -438,7 +438,7 @@ def storm_outage_lag(features: DataFrame, max_lag: int = 3) -> DataFrame:
     """
     cats = list(config.STORM_CATEGORIES) + [config.OTHER_CATEGORY]
     d = with_significant(features)
-    storms = d.where(F.col("total_events") > 0).select("fips_code", "date", *cats).dropDuplicates(["fips_code", "date"])
+    storms = d.where(F.greatest(*cats) == 1).select("fips_code", "date", *cats).dropDuplicates(["fips_code", "date"])
     tags = F.filter(F.array(*[F.when(F.col(c) == 1, F.lit(c)) for c in cats]), lambda x: x.isNotNull())
     spread = (
         storms.select("fips_code", "date", F.explode(tags).alias("category"))
@@ -451,3 +451,33 @@ def storm_outage_lag(features: DataFrame, max_lag: int = 3) -> DataFrame:
         _pct(F.avg(F.col("outage_flag").cast("double"))).alias("outage_day_pct"),
         _pct(F.avg(F.col(SIG).cast("double"))).alias("significant_pct"),
     ).select("category", F.col("lag").cast("int").alias("lag"), "county_days", "outage_day_pct", "significant_pct")
+
+
+def statewide_daily_outage(df: DataFrame) -> DataFrame:
+    """Per day, the sum of the counties' peaks and the number of counties with a significant
+    outage; a county code read under several names counts once."""
+    counties = with_significant(df).groupBy("date", "fips_code").agg(F.max("max_customers_out").alias("peak"), F.max(SIG).alias(SIG))
+    return counties.groupBy("date").agg(
+        F.sum("peak").cast("long").alias("peak_customers_out"), F.sum(SIG).cast("long").alias("significant_counties")
+    )
+
+
+def major_event_days(df: DataFrame, first_year: int, history: int = 5, betas: float = 2.5, interval_hours: float = config.INTERVAL_HOURS) -> DataFrame:
+    """Average minutes without power per customer and day, and whether that makes the day a major event.
+
+    The limit of a year is exp(mean + `betas` x standard deviation) of the logarithm of the daily
+    minutes over the `history` years before it. Every name of a county code has the readings
+    of all its names, so one of them stands for the county.
+    """
+    known = df.where(F.col("total_customers_adj") > 0)
+    names = known.groupBy("date", "fips_code", "county").agg(F.sum("sum_customers_out").alias("total"), F.max("total_customers_adj").alias("customers"))
+    counties = names.groupBy("date", "fips_code").agg(F.max("total").alias("total"), F.max("customers").alias("customers"))
+    days = counties.groupBy("date").agg((60.0 * interval_hours * F.sum("total") / F.sum("customers")).alias("saidi_minutes"))
+    later = F.explode(F.sequence(F.year("date") + 1, F.year("date") + history)).alias("year")
+    log = F.log("saidi_minutes")
+    limit = F.when(F.count(log) >= 2, F.exp(F.avg(log) + betas * F.stddev_samp(log)))
+    limits = days.where("saidi_minutes > 0").select(later, "saidi_minutes").groupBy("year").agg(limit.alias("threshold"))
+    days = days.withColumn("year", F.year("date")).where(F.col("year") >= first_year)
+    major = F.coalesce((F.col("saidi_minutes") > F.col("threshold")).cast("int"), F.lit(0))
+    # One limit for each year.
+    return days.join(F.broadcast(limits), "year", "left").select("date", "saidi_minutes", "threshold", major.alias("major_event"))

@@ -11,18 +11,23 @@ predicted probability of the positive class.
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormgrid import config
 from stormgrid.operators.analysis import with_significant
 from stormgrid.session import materialize
 
+log = logging.getLogger(__name__)
+
 WEATHER_FEATURES = ("station_count", "tmax", "tmin", "prcp", "snow", "snwd", "awnd")
 STORM_FEATURES = tuple(config.STORM_CATEGORIES) + (
     "other",
@@ -56,7 +61,7 @@ def storm_context(features: DataFrame, days_back: int = 3) -> DataFrame:
     over the dense table is needed, and the per-day table holds one row per day.
     """
     storms = (
-        features.where(F.col("total_events") > 0)
+        features.where(F.greatest("any_storm", "other") == 1)
         .select("fips_code", "date", "any_storm", "total_events", "total_damage")
         .dropDuplicates(["fips_code", "date"])
     )
@@ -106,10 +111,10 @@ def class_weights(train: DataFrame) -> DataFrame:
     return t.withColumn("weight", F.when(F.col("label") == 1, F.col("w1")).otherwise(F.col("w0"))).drop("_k", "w0", "w1")
 
 
-def train_significant_outage_model(frame: DataFrame, last_train_year: int = 2021, max_iter: int = 100):
+def train_significant_outage_model(frame: DataFrame, last_train_year: int = 2021, max_iter: int = 100, inputs: list[str] | None = None):
     """Fit on the model frame's county-days of years up to `last_train_year`."""
     train = class_weights(frame.where(F.col("year") <= last_train_year))
-    assembler = VectorAssembler(inputCols=feature_names(), outputCol="x", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=inputs or feature_names(), outputCol="x", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="x", labelCol="label", weightCol="weight", maxIter=max_iter, regParam=1e-3)
     return Pipeline(stages=[assembler, lr]).fit(train)
 
@@ -130,10 +135,56 @@ def significant_outage_classifier(features: DataFrame, last_train_year: int = 20
     """
     frame = materialize(model_frame(features), "outage_model_frame")
     model = train_significant_outage_model(frame, last_train_year)
-    return score_significant_outages(model, frame, last_train_year + 1)
+    scored = materialize(score_significant_outages(model, frame, last_train_year + 1), "outage_scores")
+    report_area(scored, "significant outages")
+    return scored
 
 
 def area_under_roc(scored: DataFrame) -> float:
     """Area under the ROC curve of `score` against `label`."""
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC")
     return ev.evaluate(scored.withColumn("label", F.col("label").cast("double")))
+
+
+# Days over which a county's and the state's past outages are averaged for a forecast.
+PAST_DAYS = (1, 3, 7, 30, 365)
+
+
+def forecast_frame(features: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per county and day with the label of that day and inputs known the day before, and the inputs' names.
+
+    Outage rates cover the days up to the day before; weather and storms are those of the day
+    before. A county has at most one row per day, so its window is as long as the period.
+    """
+    weather = [c for c in WEATHER_FEATURES if c != "station_count"]
+    columns = {c: F.max(c) for c in (*weather, "any_storm", "total_events", "total_customers")}
+    days = features.groupBy("fips_code", "date").agg(
+        F.max((F.col("max_customers_out") > 0).cast("int")).alias("label"), F.max("outage_pct").alias("share"), *(f.alias(c) for c, f in columns.items())
+    )
+    past = Window.partitionBy("fips_code").orderBy("date")
+    known = {f"outages_{n}": F.coalesce(F.avg("label").over(past.rowsBetween(-n, -1)), F.lit(0.0)) for n in PAST_DAYS}
+    known["share_7"] = F.coalesce(F.avg("share").over(past.rowsBetween(-7, -1)), F.lit(0.0))
+    known |= {f"{c}_before": F.coalesce(F.lag(F.col(c).cast("double")).over(past), F.lit(0.0)) for c in (*weather, "any_storm", "total_events")}
+    state = days.groupBy(F.date_add("date", 1).alias("date")).agg(F.avg("label").alias("state_outages"), F.avg("any_storm").alias("state_storms"))
+    season = 2 * math.pi * F.dayofyear("date") / 365.25
+    known |= {"season_sin": F.sin(season), "season_cos": F.cos(season), "weekend": (F.dayofweek("date").isin(1, 7)).cast("double")}
+    known["size"] = F.log1p(F.coalesce(F.col("total_customers").cast("double"), F.lit(0.0)))
+    frame = days.withColumns(known).join(F.broadcast(state), "date", "left").fillna(0.0, ["state_outages", "state_storms"])  # one row per day
+    return frame.withColumn("year", F.year("date")), [*known, "state_outages", "state_storms"]
+
+
+def next_day_outage_forecast(features: DataFrame, last_train_year: int = 2021) -> DataFrame:
+    """Risk of an outage per county and day after `last_train_year`, from what is known the day before."""
+    frame, inputs = forecast_frame(features)
+    frame = materialize(frame, "outage_forecast_frame")
+    model = train_significant_outage_model(frame, last_train_year, inputs=inputs)
+    scored = model.transform(frame.where(F.col("year") > last_train_year))
+    scored = materialize(scored.select("fips_code", "date", "label", vector_to_array("probability")[1].alias("score")), "outage_forecast")
+    report_area(scored, "next-day outage forecast")
+    return scored
+
+
+def report_area(scored: DataFrame, name: str) -> None:
+    """Log the area under the ROC curve of scored rows, if both labels occur."""
+    if scored.select("label").distinct().count() == 2:
+        log.info("%s: area under the ROC curve %.3f", name, area_under_roc(scored))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,13 +146,14 @@ def distinct_counties(daily: DataFrame, keys=("fips_code", "county")) -> DataFra
     return daily.select(*keys).distinct()
 
 
-def county_date_grid(counties: DataFrame, years=config.YEARS) -> DataFrame:
-    """Every county pair times every day from 1 January of the first year to 31 December of the last.
+def county_date_grid(counties: DataFrame, years=config.YEARS, bounds=None) -> DataFrame:
+    """Every county pair times every day from 1 January of the first year to 31 December of the
+    last, or between the two days of `bounds`.
 
     Each pair row expands into its days with `explode(sequence(...))`, a narrow step with
     no join and no shuffle.
     """
-    start, end = config.period_bounds(years)
+    start, end = bounds or config.period_bounds(years)
     days = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
     return counties.withColumn("date", F.explode(days))
 
@@ -305,6 +307,21 @@ def build_outage_daily(
     return outage_daily_from_rollup(daily, customers, coverage, years, region)
 
 
+def build_outage_days(
+    readings: DataFrame, customers: DataFrame, coverage: DataFrame, bounds: tuple[date, date], region: config.Region = config.HOME, years=config.YEARS
+) -> DataFrame:
+    """The rows of the dense table between two days.
+
+    Only readings of those days are aggregated; their filter reaches the scan. The counties are
+    those of all readings, found from a scan of the key columns.
+    """
+    clean = in_region_readings(readings, region, years)
+    counties = clean.where(F.col("date").isNotNull()).select("fips_code", "county").distinct()
+    first, after = (F.lit(d).cast("timestamp_ntz") for d in (bounds[0], bounds[1] + timedelta(days=1)))
+    daily = outage_daily_rollup(clean.where((F.col("run_start_time") >= first) & (F.col("run_start_time") < after)))
+    return finish_outage_daily(densify_outage_days(county_date_grid(counties, bounds=bounds), daily), customers, coverage, region)
+
+
 ALL_STATES_COLUMNS = (
     "state",
     "fips_code",

@@ -82,14 +82,14 @@ def _degree_distance(lat1, lon1, lat2, lon2):
     return F.sqrt((lat1 - lat2) * (lat1 - lat2) + (lon1 - lon2) * (lon1 - lon2))
 
 
-def nearest_centroid(points: DataFrame, centroids: DataFrame, cell_deg: float = 0.5, max_levels: int = 12) -> DataFrame:
+def nearest_centroid(points: DataFrame, centroids: DataFrame, cell_deg: float = 0.5) -> DataFrame:
     """For each point (station_id, lat, lon) the nearest centroid on raw degrees, no cutoff.
 
     Exact k = 1 search without pairing every point with every centroid: centroids are
     bucketed into square cells, and each point looks only at the 3 x 3 cells around its
     own. Every centroid outside that block lies farther than one cell width, so a best
     candidate within one width is the true nearest (ties go to the lowest code). Points
-    without such a candidate repeat the search on cells twice as wide, until none remain;
+    without such a candidate repeat the search on cells eight times as wide, until none remain;
     a width above 360 degrees covers every centroid. Ties and equal distances are broken
     by code.
 
@@ -104,7 +104,7 @@ def nearest_centroid(points: DataFrame, centroids: DataFrame, cell_deg: float =
     )
     found = []
     size = cell_deg
-    for level in range(max_levels):
+    while True:
         c = cents.withColumns({"cx": F.floor(F.col("c_lon") / size), "cy": F.floor(F.col("c_lat") / size)})
         p = pending.withColumn("o", F.explode(offsets)).select(
             "station_id",
@@ -120,7 +120,7 @@ def nearest_centroid(points: DataFrame, centroids: DataFrame, cell_deg: float =
             F.min(F.struct("distance_deg", "fips_code", "county_name")).alias("b")
         )
         best = best.select("station_id", "lat", "lon", "b.fips_code", "b.county_name", "b.distance_deg")
-        last = size > 360.0 or level == max_levels - 1
+        last = size > 360.0
         ok = materialize(best if last else best.where(F.col("distance_deg") <= F.lit(size)), "nearest_centroid")
         found.append(ok)
         if last:
@@ -128,7 +128,7 @@ def nearest_centroid(points: DataFrame, centroids: DataFrame, cell_deg: float =
         pending = materialize(pending.join(ok.select("station_id"), "station_id", "left_anti"), "nearest_centroid")
         if pending.isEmpty():
             break
-        size *= 2
+        size *= 8
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
@@ -156,9 +156,11 @@ def compare_station_mappings(primary: DataFrame, centroid: DataFrame) -> DataFra
 
 
 def mapping_agreement(comparison: DataFrame) -> DataFrame:
-    """Agreement rate and disagreement count of a mapping comparison, in one row."""
+    """Stations compared, disagreements and the percentage that agrees (null without stations), in one row."""
     return comparison.agg(
-        F.avg("agree").alias("agreement_rate"), F.count_if(F.col("agree") == 0).alias("disagreements")
+        F.count(F.lit(1)).alias("stations"),
+        F.count_if(F.col("agree") == 0).alias("disagreements"),
+        (F.avg("agree") * 100.0).alias("agreement_pct"),
     )
 
 
@@ -227,14 +229,14 @@ def active_stations_per_year(catalog: DataFrame, obs: DataFrame, region=config.H
     return per_year.unionByName(overall)
 
 
-def active_stations_approx(obs: DataFrame, years=config.YEARS, rsd: float = 0.005) -> DataFrame:
+def active_stations_approx(obs: DataFrame, years=config.YEARS, buckets_log2: int = 14) -> DataFrame:
     """Rows and approximately distinct stations per year over all observations.
 
-    HyperLogLog++ with a relative standard deviation of 0.5%, so that the estimate lies
-    within 3% of the true count with overwhelming probability; its state is a few
-    kilobytes per year, whatever the number of rows.
+    A HyperLogLog sketch with 2**14 buckets has a relative standard error of 0.65%, so that the
+    estimate lies within 3% of the true count with overwhelming probability; its state is a
+    few kilobytes per year, whatever the number of rows.
     """
     o = observations_in_period(obs, years).withColumn("year", F.substring("date", 1, 4).cast("int"))
     return o.groupBy("year").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("station_id", rsd).alias("stations")
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("station_id", buckets_log2)).alias("stations")
     )

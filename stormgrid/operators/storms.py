@@ -130,7 +130,7 @@ def storm_daily(located: DataFrame, taxonomy=config.STORM_TAXONOMY) -> DataFrame
     still sends one partial row per day and task.
     """
     cats = [c for c, _ in taxonomy] + [config.OTHER_CATEGORY]
-    d = located.where(F.col("date").isNotNull() & F.col("fips_code").isNotNull())
+    d = located.where(F.col("date").isNotNull())
     flags = [F.max(F.when(F.col("category") == c, 1).otherwise(0)).cast("int").alias(c) for c in cats]
     g = d.groupBy("fips_code", "date").agg(
         *flags,
@@ -171,14 +171,18 @@ def storm_event_rejects(events: DataFrame, crosswalk: DataFrame, region=config.H
 def latest_event_revision(events: DataFrame, years=config.YEARS) -> DataFrame:
     """One row per event id: the row of the newest file revision (all states).
 
-    `max_by` keeps one row per id in a single aggregation; the partial step keeps one row
-    per id and task, so repeated ids across revisions shuffle only once each.
+    Most events stand in one file only. Ids that come more than once are found from the id
+    column alone, and only their rows are compared; all others pass through as they are.
     """
-    e = select_event_files(events, years)
+    chosen = select_event_files(events, years).select(*EVENT_COLUMNS)
+    repeated = chosen.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("event_id")
+    repeated = bounded_broadcast(repeated, config.MAX_REPEATED_EVENTS)
+    e = chosen.join(repeated, "event_id", "left_semi")
     cols = list(EVENT_COLUMNS)
     rev = F.struct(file_revision().alias("rev"), F.col("source_file"))
     g = e.groupBy("event_id").agg(F.max_by(F.struct(*[F.col(c) for c in cols if c != "event_id"]), rev).alias("r"))
-    return g.select("event_id", *[F.col(f"r.{c}").alias(c) for c in cols if c != "event_id"])
+    newest = g.select("event_id", *[F.col(f"r.{c}").alias(c) for c in cols if c != "event_id"])
+    return chosen.join(repeated, "event_id", "left_anti").unionByName(newest)
 
 
 def zone_mapping_report(events: DataFrame, crosswalk: DataFrame, region=config.HOME, years=config.YEARS) -> DataFrame:
@@ -194,7 +198,7 @@ def zone_mapping_report(events: DataFrame, crosswalk: DataFrame, region=config.H
         F.count_if(F.col("cz_type") == "C").alias("county_events"),
         F.count_if(F.col("cz_type") == "Z").alias("zone_events"),
     )
-    joined = e.where(F.col("cz_type") == "Z").join(F.broadcast(pairs), "zone", "inner")
+    joined = e.where(F.col("cz_type") == "Z").join(bounded_broadcast(pairs, config.MAX_COUNTY_ROWS), "zone", "inner")
     fan = joined.agg(F.count(F.lit(1)).alias("zone_rows"), F.count_distinct("event_id").alias("_matched"))
     return single_rows(cw, counts, fan).select(
         "pairs",
@@ -225,3 +229,26 @@ def storm_category_coverage(storm: DataFrame, categories=config.STORM_CATEGORIES
     sums = storm.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in categories])
     pairs = F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("flagged_days")) for c in categories])
     return sums.select(F.inline(pairs))
+
+
+def storm_event_impact(events: DataFrame, crosswalk: DataFrame, readings: DataFrame, days: int = 3, region=config.HOME, years=config.YEARS) -> DataFrame:
+    """Per storm event of the state, its damage and casualties once, and the customer-hours lost
+    in its counties from its day on for `days` days.
+
+    `readings` are cleaned outage readings of the state. They are summed per county code and day
+    before events look them up, so events that share a county and day cost one row each.
+    """
+    latest = latest_event_revision(events, years).where(F.col("state") == F.lit(region.upper_name))
+    located = map_events_to_counties(latest, crosswalk, region).where(F.col("fips_code").isNotNull() & F.col("date").isNotNull())
+    own = ("event_id", "date", "event_type", "category", "total_damage", "injuries", "deaths")
+    located = located.select(*own, "fips_code").distinct()
+    start, end = config.period_bounds(years)
+    lost = readings.where(F.col("date").between(F.lit(start), F.lit(end))).groupBy("fips_code", F.col("date").alias("day"))
+    lost = lost.agg(F.sum("customers").alias("lost"), F.max("customers").alias("peak"))
+    window = located.withColumn("day", F.explode(F.sequence("date", F.date_add("date", days - 1))))
+    counties = window.join(lost, ["fips_code", "day"], "left").groupBy(*own, "fips_code").agg(F.sum("lost").alias("lost"), F.max("peak").alias("peak"))
+    return counties.groupBy(*own).agg(
+        F.count(F.lit(1)).alias("counties"),
+        F.count_if(F.col("peak") > 0).alias("outage_counties"),
+        (config.INTERVAL_HOURS * F.coalesce(F.sum("lost"), F.lit(0))).alias("customer_hours"),
+    ).select("event_id", "date", "event_type", "category", "counties", "total_damage", "injuries", "deaths", "outage_counties", "customer_hours")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormgrid import config
 from stormgrid.functions import parse_compact_date
 from stormgrid.operators.lookup import bounded_broadcast
+from stormgrid.operators.outages import county_date_grid
 from stormgrid.operators.stations import observations_in_period
 
 ELEMENT_COLUMNS = tuple(e.lower() for e in config.WEATHER_ELEMENTS)
@@ -43,20 +46,18 @@ def filter_weather_observations(obs: DataFrame, mapping: DataFrame, elements=con
     return attach_station_county(o, mapping)
 
 
+def first_values(elements=config.WEATHER_ELEMENTS, order_col: str = "line_no") -> list[Column]:
+    """For each element, an aggregate that gives its value with the smallest `order_col`."""
+    return [F.min_by("value", F.when(F.col("element") == e, F.col(order_col))).alias(e.lower()) for e in elements]
+
+
 def pivot_weather_elements(obs: DataFrame, elements=config.WEATHER_ELEMENTS, order_col: str = "line_no") -> DataFrame:
     """One wide row per station and day; each element takes its first value in `order_col` order.
 
-    A single hash aggregation of conditional minima of (order, value) pairs: every element
-    column exists whatever the data, and the partial step reduces a station-day's rows to
-    one before the shuffle.
+    A single hash aggregation: every element column exists whatever the data, and the
+    partial step reduces a station-day's rows to one before the shuffle.
     """
-    aggs = [
-        F.min(F.when(F.col("element") == e, F.struct(F.col(order_col).alias("o"), F.col("value").alias("v"))))["v"].alias(
-            e.lower()
-        )
-        for e in elements
-    ]
-    return obs.groupBy("station_id", "date", "fips_code").agg(*aggs)
+    return obs.groupBy("station_id", "date", "fips_code").agg(*first_values(elements, order_col))
 
 
 def convert_weather_units(station_days: DataFrame, tenths=config.TENTHS_ELEMENTS) -> DataFrame:
@@ -113,3 +114,32 @@ def weather_completeness(weather: DataFrame) -> DataFrame:
         ]
     )
     return g.select(F.inline(rows))
+
+
+def weather_gap_fill(weather: DataFrame, centroids: DataFrame, years=config.YEARS) -> DataFrame:
+    """Weather of every county and day; a value that a county lacks comes from the nearest county that has it.
+
+    `centroids` is (fips_code, county_name, c_lat, c_lon), one row per county. Each day is filled
+    on its own, from at most one row per county. Distances are in raw degrees, and ties go to the
+    lowest code. `own_elements` counts the values that are the county's own.
+    """
+    counties = centroids.groupBy("fips_code").agg(F.min(F.struct("c_lat", "c_lon")).alias("at")).select("fips_code", "at.c_lat", "at.c_lon")
+    dense = county_date_grid(counties, years).join(weather.select("fips_code", "date", *ELEMENT_COLUMNS), ["fips_code", "date"], "left")
+
+    def fill(day: pa.Table) -> pa.Table:
+        day = day.sort_by("fips_code")
+        lat, lon = (day.column(c).to_numpy() for c in ("c_lat", "c_lon"))
+        columns, own = [], np.zeros(day.num_rows, np.int32)
+        for name in ELEMENT_COLUMNS:
+            value = day.column(name).to_numpy().astype(float)
+            known = ~np.isnan(value)
+            own += known
+            if known.any() and not known.all():
+                gaps = np.flatnonzero(~known)
+                away = np.sqrt((lat[gaps, None] - lat[known]) ** 2 + (lon[gaps, None] - lon[known]) ** 2)
+                value[gaps] = value[known][away.argmin(1)]  # the first of equal distances has the lowest code
+            columns.append(pa.array(value, from_pandas=True))
+        return pa.table([day.column("fips_code"), day.column("date"), *columns, pa.array(own)], ["fips_code", "date", *ELEMENT_COLUMNS, "own_elements"])
+
+    elements = ", ".join(f"{c} double" for c in ELEMENT_COLUMNS)
+    return dense.groupBy("date").applyInArrow(fill, f"fips_code string, date date, {elements}, own_elements int")

@@ -78,7 +78,10 @@ def build_outage_daily_by_year(
         _stop_check(steps, stop_after)
     if "final" not in done:
         years_done = [y for y, _ in chosen]
-        parts = spark.read.parquet(partials_path).where(F.col("file_year").isin(years_done))
+        partial_schema = "fips_code string, county string, date date, max_customers_out long, sum_customers_out long, outage_intervals long, file_year int"
+        parts = spark.createDataFrame([], partial_schema)
+        if years_done:  # the schema is stated because no year may have a reading of the state
+            parts = spark.read.schema(partial_schema).parquet(partials_path).where(F.col("file_year").isin(years_done))
         daily = parts.groupBy("fips_code", "county", "date").agg(
             F.max("max_customers_out").alias("max_customers_out"),
             F.sum("sum_customers_out").alias("sum_customers_out"),
@@ -103,12 +106,17 @@ def _reports(spark: SparkSession, t: Tables, path: dict, region, years) -> dict[
     readings = t.outage_readings
     files = O.choose_outage_files(readings, years)
     active = T.active_stations(t.station_catalog, t.weather_obs, region, years)
+    compared = T.compare_station_mappings(
+        T.primary_mapping(t.station_lookups), T.nearest_centroid(active, T.region_centroids(t.county_centroids, region))
+    )
     return {
         "outage_filter_retention": Q.outage_filter_retention(readings, files, region),
         "outage_reading_rejects": O.reading_rejects(O.select_outage_files(readings, files)),
         "enrichment_match_report": Q.enrichment_match_report(outage),
         "outage_daily_profile": Q.table_profile(outage),
         "mapping_source_report": T.mapping_source_report(mapping),
+        "station_mapping_agreement": T.mapping_agreement(compared),
+        "station_mapping_disagreements": compared.where(F.col("agree") == 0),
         "unlocated_stations": G.unlocated_points(active, G.locate_points_in_counties(active, t.county_boundaries)),
         "weather_filter_retention": W.weather_filter_retention(t.weather_obs, mapping, years=years),
         "weather_completeness": W.weather_completeness(weather),
@@ -200,23 +208,25 @@ def load_event_files(
     events: DataFrame, work_dir: str, order: list[str] | None = None, years=config.YEARS, stop_after: int | None = None
 ) -> DataFrame:
     """Merge the storm files into the events table one file at a time, in `order` (by name if
-    not given); every merge writes a new version of the table and is committed, so a rerun
-    resumes after the last merged file. The result does not depend on the order.
+    not given); every merge writes a new version of the table and is committed with its
+    version number, so a rerun goes on from the newest version, whichever files have come
+    since. The result does not depend on the order.
     """
     spark = events.sparkSession
     commits = CommitLog(spark, f"{work_dir}/_merged")
     files = order or sorted(r["source_file"] for r in S.select_event_files(events, years).select("source_file").distinct().collect())
-    done = commits.committed()
-    current = None
+    versions = commits.numbers()
+    version = max(versions.values(), default=-1)
+    current = spark.read.parquet(f"{work_dir}/events/v{version:05d}") if versions else None
     steps = 0
-    for i, f in enumerate(files):
-        path = f"{work_dir}/events/v{i:05d}"
-        if f"file={f}" in done:
-            current = spark.read.parquet(path)
+    for f in files:
+        if f"file={f}" in versions:
             continue
+        version += 1
+        path = f"{work_dir}/events/v{version:05d}"
         merged = merge_event_revisions(current, events.where(F.col("source_file") == f), years)
         merged.write.mode("overwrite").parquet(path)
-        commits.commit(f"file={f}", i)
+        commits.commit(f"file={f}", version)
         current = spark.read.parquet(path)
         steps += 1
         _stop_check(steps, stop_after)

@@ -116,7 +116,7 @@ STORM_OUTAGE_COOCCURRENCE_SQL = over_features(
 
 _CATS = list(config.STORM_CATEGORIES) + ["other"]
 STORM_OUTAGE_LAG_SQL = over_features(
-    ", s AS (SELECT DISTINCT fips_code, date, " + ", ".join(_CATS) + " FROM f WHERE total_events > 0), "
+    ", s AS (SELECT DISTINCT fips_code, date, " + ", ".join(_CATS) + " FROM f WHERE 1 IN (" + ", ".join(_CATS) + ")), "
     "t AS (" + " UNION ALL ".join(f"SELECT fips_code, date, '{c}' AS category FROM s WHERE {c} = 1" for c in _CATS) + "), "
     "sp AS (SELECT fips_code, CAST(date + INTERVAL (l) DAY AS DATE) AS date, category, l AS lag "
     "FROM t, range(0, 4) AS r(l)) "

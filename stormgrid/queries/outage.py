@@ -1,13 +1,16 @@
 """Queries over the outage readings: the dense county-by-day table and its analyses.
 
 Each query takes a Spark session and the folder holding the input tables, and returns a
-lazy DataFrame. Beside each query whose result can be written in SQL stands a reference
+DataFrame. The analyses also take the path of a written dense table as `daily`, so that many
+reports share one pass over the raw readings. Beside each query whose result can be written in SQL stands a reference
 statement for DuckDB over the same tables (registered as views under their names); the
 tests compare the two.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid import config
@@ -39,115 +42,125 @@ def outage_reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.reading_rejects(O.select_outage_files(r, O.choose_outage_files(r)))
 
 
-def _daily(spark, data_dir):
-    return outage_daily(spark, data_dir)
+def _daily(spark, data_dir, daily=None):
+    """The dense outage table: read from the path `daily` of a written one if given, else built."""
+    return spark.read.parquet(daily) if daily else outage_daily(spark, data_dir)
+
+
+def _days(spark, data_dir, start_date: str, end_date: str):
+    """The dense outage table of some days only; other days' readings are not aggregated."""
+    t = Tables(spark, data_dir)
+    bounds = date.fromisoformat(start_date), date.fromisoformat(end_date)
+    return O.build_outage_days(t.outage_readings, t.county_customers, t.coverage_history, bounds)
 
 
-def outage_impact_ratio(spark, data_dir):
-    return A.outage_impact_ratio(_daily(spark, data_dir))
+def outage_impact_ratio(spark, data_dir, daily=None):
+    return A.outage_impact_ratio(_daily(spark, data_dir, daily))
 
 
-def top_counties_by_frequency(spark, data_dir):
-    return A.top_counties_by_frequency(_daily(spark, data_dir), 20)
+def top_counties_by_frequency(spark, data_dir, daily=None):
+    return A.top_counties_by_frequency(_daily(spark, data_dir, daily), 20)
 
 
-def top_counties_by_frequency_since_2018(spark, data_dir):
-    return A.top_counties_by_frequency(_daily(spark, data_dir), 20, since_year=2018)
+def top_counties_by_frequency_since_2018(spark, data_dir, daily=None):
+    if daily:
+        return A.top_counties_by_frequency(spark.read.parquet(daily), 20, since_year=2018)
+    return A.top_counties_by_frequency(_days(spark, data_dir, "2018-01-01", "2023-12-31"), 20)
 
 
-def top_counties_by_burden(spark, data_dir):
-    return A.top_counties_by_burden(_daily(spark, data_dir), 5)
+def top_counties_by_burden(spark, data_dir, daily=None):
+    return A.top_counties_by_burden(_daily(spark, data_dir, daily), 5)
 
 
-def top_counties_by_rate(spark, data_dir):
-    return A.top_counties_by_rate(_daily(spark, data_dir), 30)
+def top_counties_by_rate(spark, data_dir, daily=None):
+    return A.top_counties_by_rate(_daily(spark, data_dir, daily), 30)
 
 
-def county_year_heatmap(spark, data_dir):
-    d = _daily(spark, data_dir)
+def county_year_heatmap(spark, data_dir, daily=None):
+    d = _daily(spark, data_dir, daily)
     return A.county_year_heatmap(d, A.top_counties_by_rate(d, 30))
 
 
-def largest_daily_peaks(spark, data_dir):
-    return A.largest_daily_peaks(_daily(spark, data_dir), 10)
+def largest_daily_peaks(spark, data_dir, daily=None):
+    return A.largest_daily_peaks(_daily(spark, data_dir, daily), 10)
 
 
-def sample_outage_days(spark, data_dir):
-    return A.sample_outage_days(_daily(spark, data_dir), 10_000, seed=42)
+def sample_outage_days(spark, data_dir, daily=None):
+    return A.sample_outage_days(_daily(spark, data_dir, daily), 10_000, seed=42)
 
 
-def monthly_significant_frequency(spark, data_dir):
-    return A.monthly_frequency(_daily(spark, data_dir), A.SIG, "significant_pct")
+def monthly_significant_frequency(spark, data_dir, daily=None):
+    return A.monthly_frequency(_daily(spark, data_dir, daily), A.SIG, "significant_pct")
 
 
-def monthly_outage_day_rate(spark, data_dir):
-    return A.monthly_frequency(_daily(spark, data_dir), "outage_flag", "outage_day_pct")
+def monthly_outage_day_rate(spark, data_dir, daily=None):
+    return A.monthly_frequency(_daily(spark, data_dir, daily), "outage_flag", "outage_day_pct")
 
 
-def monthly_outage_severity(spark, data_dir):
-    return A.monthly_outage_severity(_daily(spark, data_dir))
+def monthly_outage_severity(spark, data_dir, daily=None):
+    return A.monthly_outage_severity(_daily(spark, data_dir, daily))
 
 
-def monthly_severity_approx(spark, data_dir):
-    return A.monthly_severity_approx(_daily(spark, data_dir))
+def monthly_severity_approx(spark, data_dir, daily=None):
+    return A.monthly_severity_approx(_daily(spark, data_dir, daily))
 
 
-def outage_class_balance(spark, data_dir):
-    return A.class_balance(_daily(spark, data_dir), "outage_flag")
+def outage_class_balance(spark, data_dir, daily=None):
+    return A.class_balance(_daily(spark, data_dir, daily), "outage_flag")
 
 
-def significant_class_balance(spark, data_dir):
-    return A.class_balance(_daily(spark, data_dir), A.SIG)
+def significant_class_balance(spark, data_dir, daily=None):
+    return A.class_balance(_daily(spark, data_dir, daily), A.SIG)
 
 
-def outage_day_summary(spark, data_dir):
-    return A.outage_day_summary(_daily(spark, data_dir))
+def outage_day_summary(spark, data_dir, daily=None):
+    return A.outage_day_summary(_daily(spark, data_dir, daily))
 
 
-def outage_days_per_county_year(spark, data_dir):
-    return A.outage_days_per_county_year(_daily(spark, data_dir))
+def outage_days_per_county_year(spark, data_dir, daily=None):
+    return A.outage_days_per_county_year(_daily(spark, data_dir, daily))
 
 
-def outage_duration_stats(spark, data_dir):
-    return A.outage_duration_stats(_daily(spark, data_dir))
+def outage_duration_stats(spark, data_dir, daily=None):
+    return A.outage_duration_stats(_daily(spark, data_dir, daily))
 
 
-def outage_duration_quantiles_approx(spark, data_dir):
-    return A.outage_duration_quantiles_approx(_daily(spark, data_dir))
+def outage_duration_quantiles_approx(spark, data_dir, daily=None):
+    return A.outage_duration_quantiles_approx(_daily(spark, data_dir, daily))
 
 
-def outage_duration_histogram(spark, data_dir):
-    return A.outage_duration_histogram(_daily(spark, data_dir), 50)
+def outage_duration_histogram(spark, data_dir, daily=None):
+    return A.outage_duration_histogram(_daily(spark, data_dir, daily), 50)
 
 
-def impact_ratio_histogram(spark, data_dir):
-    return A.impact_ratio_histogram(_daily(spark, data_dir), 50, 96.0)
+def impact_ratio_histogram(spark, data_dir, daily=None):
+    return A.impact_ratio_histogram(_daily(spark, data_dir, daily), 50, 96.0)
 
 
-def impact_ratio_stats(spark, data_dir):
-    return A.impact_ratio_stats(_daily(spark, data_dir))
+def impact_ratio_stats(spark, data_dir, daily=None):
+    return A.impact_ratio_stats(_daily(spark, data_dir, daily))
 
 
-def duration_box_stats(spark, data_dir):
-    return A.duration_box_stats(_daily(spark, data_dir))
+def duration_box_stats(spark, data_dir, daily=None):
+    return A.duration_box_stats(_daily(spark, data_dir, daily))
 
 
-def covered_yearly_summary(spark, data_dir):
-    return A.covered_yearly_summary(_daily(spark, data_dir))
+def covered_yearly_summary(spark, data_dir, daily=None):
+    return A.covered_yearly_summary(_daily(spark, data_dir, daily))
 
 
-def covered_outage_rate(spark, data_dir):
-    return A.covered_outage_rate(_daily(spark, data_dir))
+def covered_outage_rate(spark, data_dir, daily=None):
+    return A.covered_outage_rate(_daily(spark, data_dir, daily))
 
 
-def outage_episodes(spark, data_dir):
+def outage_episodes(spark, data_dir, daily=None):
     """Runs of consecutive outage days per county, as single events."""
-    return A.outage_episodes(_daily(spark, data_dir))
+    return A.outage_episodes(_daily(spark, data_dir, daily))
 
 
-def county_reliability(spark, data_dir):
+def county_reliability(spark, data_dir, daily=None):
     """Customer-hours out per customer, per county and year."""
-    return A.county_reliability(_daily(spark, data_dir))
+    return A.county_reliability(_daily(spark, data_dir, daily))
 
 
 # Test period of the period summary: a winter storm in early 2022.
@@ -155,8 +168,20 @@ PERIOD_START = "2022-01-25"
 PERIOD_END = "2022-02-10"
 
 
-def period_outage_summary(spark, data_dir, start_date: str = PERIOD_START, end_date: str = PERIOD_END):
-    return A.period_outage_summary(_daily(spark, data_dir), start_date, end_date)
+def period_outage_summary(spark, data_dir, start_date: str = PERIOD_START, end_date: str = PERIOD_END, daily=None):
+    """Outages per county over the days from `start_date` to `end_date`."""
+    days = spark.read.parquet(daily) if daily else _days(spark, data_dir, start_date, end_date)
+    return A.period_outage_summary(days, start_date, end_date)
+
+
+def statewide_daily_outage(spark, data_dir, daily=None):
+    """Per day, the sum of all counties' peaks and the number of counties with a significant outage."""
+    return A.statewide_daily_outage(_daily(spark, data_dir, daily))
+
+
+def major_event_days(spark, data_dir, daily=None):
+    """Days of 2019-2023 on which customers were without power for far longer than in the five years before."""
+    return A.major_event_days(_daily(spark, data_dir, daily), first_year=2019)
 
 
 # ---------------------------------------------------------------------------------------
@@ -432,3 +457,20 @@ SELECT fips_code, county, year, max(total_customers_adj) AS customers,
        CAST(sum(outage_flag) AS BIGINT) AS outage_days
 FROM od GROUP BY fips_code, county, year
 """)
+
+STATEWIDE_DAILY_OUTAGE_SQL = over_daily("""
+SELECT date, CAST(sum(peak) AS BIGINT) AS peak_customers_out, CAST(sum(sig) AS BIGINT) AS significant_counties
+FROM (SELECT date, fips_code, max(max_customers_out) AS peak, max(CASE WHEN outage_pct > 0.05 THEN 1 ELSE 0 END) AS sig
+      FROM od GROUP BY date, fips_code) AS c GROUP BY date
+""")
+
+MAJOR_EVENT_DAYS_SQL = over_daily("""
+, n AS (SELECT date, fips_code, county, sum(sum_customers_out) AS total, max(total_customers_adj) AS customers
+        FROM od WHERE total_customers_adj > 0 GROUP BY ALL),
+c AS (SELECT date, fips_code, max(total) AS total, max(customers) AS customers FROM n GROUP BY ALL),
+d AS (SELECT date, 60.0 * 0.25 * sum(total) / sum(customers) AS saidi_minutes FROM c GROUP BY date),
+t AS (SELECT y, CASE WHEN count(*) >= 2 THEN exp(avg(ln(saidi_minutes)) + 2.5 * stddev_samp(ln(saidi_minutes))) END AS threshold
+      FROM range(2019, 2024) AS r(y) JOIN d ON year(date) BETWEEN y - 5 AND y - 1 AND saidi_minutes > 0 GROUP BY y)
+SELECT date, saidi_minutes, threshold, CASE WHEN saidi_minutes > threshold THEN 1 ELSE 0 END AS major_event
+FROM d LEFT JOIN t ON year(date) = y WHERE year(date) BETWEEN 2019 AND 2023
+""")

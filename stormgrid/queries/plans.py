@@ -28,3 +28,8 @@ def build_all_daily_tables(spark: SparkSession, data_dir: str, work_dir: str | N
 def significant_outage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of 2022-2023 county-days from a model trained on 2014-2021."""
     return M.significant_outage_classifier(county_day_features(spark, data_dir))
+
+
+def next_day_outage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of an outage per county and day of 2022-2023, known one day ahead."""
+    return M.next_day_outage_forecast(county_day_features(spark, data_dir))

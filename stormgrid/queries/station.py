@@ -49,6 +49,11 @@ def station_mapping_comparison(spark, data_dir):
     return T.compare_station_mappings(T.primary_mapping(t.station_lookups), station_nearest_centroid(spark, data_dir))
 
 
+def station_mapping_agreement(spark, data_dir):
+    """How many stations were compared, how many disagree, and the percentage that agrees."""
+    return T.mapping_agreement(station_mapping_comparison(spark, data_dir))
+
+
 def station_county(spark, data_dir):
     t = Tables(spark, data_dir)
     return T.build_station_county(t.station_lookups, t.station_catalog, t.weather_obs, t.county_centroids)
@@ -197,3 +202,8 @@ UNLOCATED_STATIONS_SQL = (
     f"SELECT * FROM ({ACTIVE_STATIONS_SQL}) AS x WHERE station_id NOT IN "
     f"(SELECT station_id FROM ({STATION_COUNTY_LOCATED_SQL}) AS y)"
 )
+
+STATION_MAPPING_AGREEMENT_SQL = f"""
+SELECT count(*) AS stations, count(*) FILTER (WHERE agree = 0) AS disagreements, 100.0 * avg(agree) AS agreement_pct
+FROM ({STATION_MAPPING_COMPARISON_SQL}) AS c
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid import config
 from stormgrid.operators import storms as S
+from stormgrid.operators.outages import in_region_readings
+from stormgrid.queries.outage import CHOSEN_READINGS_SQL
 from stormgrid.sources.tables import Tables
 
 
@@ -41,6 +43,12 @@ def zone_mapping_report(spark, data_dir):
     return S.zone_mapping_report(t.storm_events, t.zone_crosswalk)
 
 
+def storm_event_impact(spark, data_dir):
+    """Damage, casualties and the customer-hours lost in the three days from each event on."""
+    t = Tables(spark, data_dir)
+    return S.storm_event_impact(t.storm_events, t.zone_crosswalk, in_region_readings(t.outage_readings))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
@@ -110,7 +118,7 @@ SELECT fips_code, date, {", ".join(list(config.STORM_CATEGORIES) + ["other"])},
        CAST(greatest({", ".join(config.STORM_CATEGORIES)}) AS INTEGER) AS any_storm
 FROM (SELECT fips_code, date, {_FLAGS_SQL}, count(event_type) AS total_events, max(magnitude) AS max_magnitude,
              sum(total_damage) AS total_damage, sum(injuries) AS total_injuries, sum(deaths) AS total_deaths
-      FROM ({STORM_EVENTS_BY_COUNTY_SQL}) AS l WHERE date IS NOT NULL AND fips_code IS NOT NULL
+      FROM ({STORM_EVENTS_BY_COUNTY_SQL}) AS l WHERE date IS NOT NULL
       GROUP BY fips_code, date) g
 """
 
@@ -162,3 +170,16 @@ SELECT (SELECT count(*) FROM z) AS pairs, (SELECT count(DISTINCT zone) FROM z) A
        (SELECT count(*) FROM j) AS zone_rows,
        (SELECT count(*) FROM e WHERE cz_type = 'Z') - (SELECT count(DISTINCT event_id) FROM j) AS unmatched_zone_events
 """
+
+STORM_EVENT_IMPACT_SQL = f"""
+WITH latest AS ({STORM_EVENTS_LATEST_REVISION_SQL}),
+located AS (SELECT DISTINCT l.event_id, l.date, l.event_type, l.category, l.total_damage, l.injuries, l.deaths, l.fips_code
+            FROM ({STORM_EVENTS_BY_COUNTY_SQL.replace("FROM storm_events", "FROM latest")}) AS l WHERE l.fips_code IS NOT NULL AND l.date IS NOT NULL),
+lost AS (SELECT fips_code, date AS day, sum(c) AS lost, max(c) AS peak FROM ({CHOSEN_READINGS_SQL}) AS r
+         WHERE state = 'Texas' AND date BETWEEN DATE '2014-01-01' AND DATE '2023-12-31' GROUP BY ALL),
+per AS (SELECT e.* EXCLUDE (fips_code), e.fips_code, sum(lost) AS lost, max(peak) AS peak
+        FROM located AS e LEFT JOIN lost ON lost.fips_code = e.fips_code AND day BETWEEN e.date AND e.date + 2 GROUP BY ALL)
+SELECT event_id, date, event_type, category, count(*) AS counties, total_damage, injuries, deaths,
+       count(*) FILTER (WHERE peak > 0) AS outage_counties, CAST(0.25 * coalesce(sum(lost), 0) AS DOUBLE) AS customer_hours
+FROM per GROUP BY event_id, date, event_type, category, total_damage, injuries, deaths
+"""

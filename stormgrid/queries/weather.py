@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormgrid.operators import weather as W
-from stormgrid.queries.station import STATION_COUNTY_SQL, station_county
+from stormgrid.operators.stations import region_centroids
+from stormgrid.queries.station import CENTROIDS_SQL, STATION_COUNTY_SQL, station_county
 from stormgrid.sources.tables import Tables
 
 
@@ -25,6 +26,11 @@ def weather_completeness(spark, data_dir):
     return W.weather_completeness(weather_daily(spark, data_dir))
 
 
+def weather_gap_fill(spark, data_dir):
+    """Weather of every county and day, with gaps filled from the nearest county that has the value."""
+    return W.weather_gap_fill(weather_daily(spark, data_dir), region_centroids(Tables(spark, data_dir).county_centroids))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
@@ -71,3 +77,17 @@ WEATHER_COMPLETENESS_SQL = f"WITH w AS ({WEATHER_DAILY_SQL}) " + " UNION ALL ".j
     f"avg(station_count) AS mean_stations FROM w"
     for c in W.ELEMENT_COLUMNS
 )
+
+_ELEMENTS = W.ELEMENT_COLUMNS
+WEATHER_GAP_FILL_SQL = (
+    f"WITH w AS ({WEATHER_DAILY_SQL}), c AS ({CENTROIDS_SQL}), "
+    "o AS (SELECT c.fips_code, c.c_lat, c.c_lon, w.* EXCLUDE (fips_code) FROM c JOIN w ON w.fips_code = c.fips_code), "
+    "g AS (SELECT c.fips_code, c.c_lat, c.c_lon, CAST(d AS DATE) AS date FROM c, range(DATE '2014-01-01', DATE '2024-01-01', INTERVAL 1 DAY) AS r(d)), "
+    "p AS (SELECT g.fips_code, g.date, o.fips_code AS other, sqrt((g.c_lat - o.c_lat) * (g.c_lat - o.c_lat) + (g.c_lon - o.c_lon) * (g.c_lon - o.c_lon)) AS away, "
+    + ", ".join(f"o.{e}" for e in _ELEMENTS)
+    + " FROM g LEFT JOIN o ON o.date = g.date) SELECT fips_code, date, "
+    + ", ".join(f"arg_min({e}, (CASE WHEN other = fips_code THEN -1 ELSE away END, other)) FILTER (WHERE {e} IS NOT NULL) AS {e}" for e in _ELEMENTS)
+    + ", CAST("
+    + " + ".join(f"count({e}) FILTER (WHERE other = fips_code)" for e in _ELEMENTS)
+    + " AS INTEGER) AS own_elements FROM p GROUP BY fips_code, date"
+)

@@ -129,10 +129,10 @@ def scan_zone_crosswalk(spark: SparkSession, path: str) -> DataFrame:
 def scan_weather_files(spark: SparkSession, folder: str, years=config.YEARS, name: str = "{year}.csv") -> DataFrame:
     """Headerless yearly observation files, skipping missing years, with `line_no` in file order.
 
-    `line_no` orders rows as they stand in the files: year of the file, then the byte
-    offset (in MiB) of the input split holding the row, then the row's position within its
-    task, which follows file order inside a split. It is unique and increasing in file
-    order without any global sort.
+    `line_no` orders rows as they stand in the files: the file's place among all files by
+    year and name (a year may be a folder of part files), then the byte offset (in MiB) of
+    the input split holding the row, then the row's position within its task, which follows
+    file order inside a split. It is unique and increasing in file order without any global sort.
     """
     paths, missing = [], []
     for year in years:
@@ -144,10 +144,10 @@ def scan_weather_files(spark: SparkSession, folder: str, years=config.YEARS, nam
     if df is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in WEATHER_COLUMNS) + ", line_no bigint")
     pos = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    year_in_path = "/" + re.escape(name).replace(re.escape("{year}"), "([0-9]{4})") + "(/|$)"
-    file_year = F.regexp_extract(F.col("_metadata.file_path"), year_in_path, 1).cast("long")
+    places = sorted(df.select("_metadata.file_path").distinct().toPandas()["file_path"])  # one row for each file
+    place = F.array_position(F.lit(places), F.col("_metadata.file_path")).cast("long")
     block_mib = F.floor(F.col("_metadata.file_block_start") / F.lit(1 << 20)).cast("long")
-    line_no = file_year * F.lit(10**15) + block_mib * F.lit(10**10) + pos
+    line_no = place * F.lit(10**15) + block_mib * F.lit(10**10) + pos
     return df.select(
         "station_id",
         "date",

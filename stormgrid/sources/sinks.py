@@ -40,10 +40,6 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
-
-
 class CommitLog:
     """Keys of finished steps of a job, stored as a Parquet table beside the job's output.
 
@@ -62,6 +58,13 @@ class CommitLog:
             return set()
         return {r["step"] for r in rows}
 
+    def numbers(self) -> dict[str, int]:
+        """The number stored with each finished step."""
+        try:
+            return {r["step"]: r["rows"] for r in self.table().select("step", "rows").collect()}
+        except AnalysisException:
+            return {}
+
     def commit(self, step: str, rows: int | None = None) -> None:
         df = self.spark.createDataFrame([(step, rows)], "step string, rows long").withColumn(
             "committed_at", F.current_timestamp()

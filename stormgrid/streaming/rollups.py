@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +36,15 @@ def _append_batch(path: str, keys: list[str], prefix: tuple[str, ...] = ()):
     return sink
 
 
+def _read_log(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """A log with its stated columns; empty if no batch has had a row yet."""
+    empty = spark.createDataFrame([], f"{columns}, {BATCH} long")
+    try:
+        return spark.read.schema(empty.schema).parquet(path)
+    except AnalysisException:  # the folder comes with the first row
+        return empty
+
+
 def latest_versions(log: DataFrame, keys: list[str]) -> DataFrame:
     """The newest logged row of each key: one aggregation with `max_by` over batch ids."""
     values = [c for c in log.columns if c not in keys and c != BATCH]
@@ -53,6 +63,7 @@ def _start(agg: DataFrame, sink, checkpoint: str, available_now: bool, name: str
 # ---------------------------------------------------------------------------------------
 
 OUTAGE_STATE_KEYS = ["source_file", "fips_code", "county", "date"]
+OUTAGE_LOG = "source_file string, fips_code string, county string, date date, max_customers_out long, sum_customers_out long, outage_intervals long"
 
 
 def outage_rollup_stream(
@@ -67,12 +78,13 @@ def outage_rollup_stream(
 
     State is kept per source file as well, because which yearly file counts (the correct
     name, else the misspelt one) is only known once the files are seen; the choice is made
-    when the table is read.
+    when the table is read. Readings of other states add one row without a county per file,
+    so that a file counts as seen whatever states it covers.
     """
     names = [n.format(year=y) for y in years for n in O.OUTAGE_FILE_NAMES]
-    r = O.clean_readings(
-        readings.where(F.col("source_file").isin(names) & (F.col("state") == F.lit(region.name)))
-    ).where(F.col("date").isNotNull())
+    r = O.clean_readings(readings.where(F.col("source_file").isin(names)))
+    counted = (F.col("state") == F.lit(region.name)) & F.col("date").isNotNull()
+    r = r.select("source_file", "customers", *(F.when(counted, F.col(c)).alias(c) for c in OUTAGE_STATE_KEYS[1:]))
     agg = r.groupBy(*OUTAGE_STATE_KEYS).agg(
         F.max("customers").alias("max_customers_out"),
         F.sum("customers").alias("sum_customers_out"),
@@ -84,9 +96,9 @@ def outage_rollup_stream(
 def outage_rollup_table(spark: SparkSession, log_path: str, years=config.YEARS) -> DataFrame:
     """The current sparse outage rollup: newest version of each file's county-day, the
     preferred file of each year, merged across files."""
-    current = latest_versions(spark.read.parquet(log_path), OUTAGE_STATE_KEYS)
+    current = latest_versions(_read_log(spark, log_path, OUTAGE_LOG), OUTAGE_STATE_KEYS)
     chosen = O.outage_file_choice(current, years).select("source_file")
-    kept = current.join(F.broadcast(chosen), "source_file", "left_semi")  # one row per year
+    kept = current.where(F.col("date").isNotNull()).join(F.broadcast(chosen), "source_file", "left_semi")  # one row per year
     g = kept.groupBy("fips_code", "county", "date").agg(
         F.max("max_customers_out").alias("max_customers_out"),
         F.sum("sum_customers_out").alias("sum_customers_out"),
@@ -100,6 +112,11 @@ def outage_rollup_table(spark: SparkSession, log_path: str, years=config.YEARS)
 # ---------------------------------------------------------------------------------------
 
 STORM_KEYS = ["fips_code", "date"]
+STORM_LOG = (
+    "fips_code string, date date, "
+    + ", ".join(f"{c} int" for c in S.FLAG_COLUMNS)
+    + ", total_events long, max_magnitude double, total_damage double, total_injuries double, total_deaths double, any_storm int"
+)
 
 
 def storm_daily_stream(
@@ -119,7 +136,7 @@ def storm_daily_stream(
 
 
 def storm_daily_table(spark: SparkSession, log_path: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(log_path), STORM_KEYS).select(*S.STORM_DAILY_COLUMNS)
+    return latest_versions(_read_log(spark, log_path, STORM_LOG), STORM_KEYS).select(*S.STORM_DAILY_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------
@@ -127,6 +144,8 @@ def storm_daily_table(spark: SparkSession, log_path: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 STATION_DAY_KEYS = ["station_id", "date", "fips_code"]
+STATION_DAY_LOG = "station_id string, date string, fips_code string, " + ", ".join(f"{c} double" for c in W.ELEMENT_COLUMNS)
+COUNTY_DAY_LOG = "fips_code string, date date, station_count long, " + ", ".join(f"{c} double" for c in W.ELEMENT_COLUMNS)
 
 
 def weather_daily_stream(
@@ -139,21 +158,14 @@ def weather_daily_stream(
 ) -> StreamingQuery:
     """Start the streaming weather build.
 
-    The state holds, per station-day, each element's (line number, value) with the
-    smallest line number seen so far, so the first value in file order wins whatever the
-    arrival order. Each batch logs its changed station-days, then recomputes the county
+    The state holds, per station-day, each element's value with the smallest line number
+    seen so far, so the first value in file order wins whatever the arrival order. Each batch logs its changed station-days, then recomputes the county
     means of the county-days they touch from the newest version of every station-day of
     those county-days, and logs those.
     """
     kept = observations_in_period(obs, years).where(W.kept_observation() & F.col("value").isNotNull())
     kept = kept.join(W.mapped_stations(mapping), "station_id", "inner")
-    aggs = [
-        F.min(F.when(F.col("element") == e, F.struct(F.col("line_no").alias("o"), F.col("value").alias("v")))).alias(
-            e.lower()
-        )
-        for e in config.WEATHER_ELEMENTS
-    ]
-    state = kept.groupBy(*STATION_DAY_KEYS).agg(*aggs)
+    state = kept.groupBy(*STATION_DAY_KEYS).agg(*W.first_values())
     station_log = f"{log_dir}/station_days"
     county_log = f"{log_dir}/county_days"
     log_station_days = _append_batch(station_log, STATION_DAY_KEYS)
@@ -164,25 +176,21 @@ def weather_daily_stream(
         # row groups of other days when the touched county-days are recomputed.
         log_station_days(batch.sortWithinPartitions("date"), batch_id)
         spark = batch.sparkSession
-        log = spark.read.parquet(station_log)
+        log = _read_log(spark, station_log, STATION_DAY_LOG)
         this_batch = log.where(F.col(BATCH) == batch_id)
         lo, hi = this_batch.agg(F.min("date"), F.max("date")).first()
+        if lo is None:  # the batch kept no observation
+            return
         touched = this_batch.select("fips_code", "date").distinct()
         history = log.where(F.col("date").between(lo, hi)).join(touched, ["fips_code", "date"], "left_semi")
         station_days = latest_versions(history, STATION_DAY_KEYS)
-        wide = station_days.select(
-            "station_id",
-            "fips_code",
-            F.col("date"),
-            *[F.col(f"{e.lower()}.v").alias(e.lower()) for e in config.WEATHER_ELEMENTS],
-        )
-        wide = W.convert_weather_units(wide).withColumn("date", F.to_date(F.col("date"), "yyyyMMdd"))
+        wide = W.convert_weather_units(station_days).withColumn("date", F.to_date(F.col("date"), "yyyyMMdd"))
         log_county_days(W.weather_daily(wide), batch_id)
 
     return _start(state, sink, checkpoint, available_now, "weather_daily")
 
 
 def weather_daily_table(spark: SparkSession, log_dir: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(f"{log_dir}/county_days"), ["fips_code", "date"]).select(
+    return latest_versions(_read_log(spark, f"{log_dir}/county_days", COUNTY_DAY_LOG), ["fips_code", "date"]).select(
         *W.WEATHER_DAILY_COLUMNS
     )

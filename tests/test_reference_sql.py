@@ -36,6 +36,11 @@ CASES = [
     (outage, "period_outage_summary"),
     (outage, "outage_episodes"),
     (outage, "county_reliability"),
+    (outage, "statewide_daily_outage"),
+    (outage, "major_event_days"),
+    (storm, "storm_event_impact"),
+    (weather, "weather_gap_fill"),
+    (station, "station_mapping_agreement"),
     (storm, "storm_events_by_county"),
     (storm, "storm_daily"),
     (storm, "storm_event_rejects"),
