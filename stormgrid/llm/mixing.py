@@ -51,7 +51,7 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], budget: float, max_ep
         family = Window.partitionBy(*(parents or [F.lit(0)]))
         free = F.when(F.col("_given").isNull(), F.pow(F.col("_tokens").cast("double"), F.lit(balance)))
         rest = F.greatest(F.lit(0.0), 1 - F.coalesce(F.sum("_given").over(family), F.lit(0.0)))
-        nodes = nodes.join(F.broadcast(own), path, "left").withColumn("_weight", F.coalesce("_given", free * rest / F.sum(free).over(family), F.lit(0.0)))
+        nodes = nodes.join(F.broadcast(own), path, "left").withColumn("_weight", F.coalesce("_given", F.try_divide(free * rest, F.sum(free).over(family)), F.lit(0.0)))
         nodes = nodes.withColumn("_most", F.col("_tokens") * float(max_epochs))
         nodes = nodes.withColumn("_ratio", F.when(F.col("_weight") > 0, F.col("_most") / F.col("_weight")).otherwise(F.lit(float("inf"))))
         order = family.orderBy("_ratio", path[-1])

@@ -9,8 +9,8 @@ of a union is the larger value of each register, so sketches can be merged.
 2. Bands of registers put similar classes into common buckets.
 3. Each bucket's members are compared with its smallest and largest member only. A pair is
    judged first by the most likely similarity given both sketches, then on the full sets.
-4. Most buckets are then connected. In the others, members of different components are
-   compared with each other, so no link that could join two components is left out.
+4. Most buckets are then connected. The members of the others are all compared with each
+   other, in blocks by matrix products, so no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ BANDS, BAND_SIZE = 32, 6
 REGISTERS = BANDS * BAND_SIZE
 SPACING = 1.001  # ratio of neighbouring register values
 SCALE = 20.0  # keeps registers of the smallest sets above zero
+TOGETHER = 512  # members of a bucket in one block of comparisons
+COLUMNS = 4096  # shingles in one matrix product
 MARGIN = 5  # standard errors that an estimate may fall short before the full sets are compared
 
 
@@ -144,8 +146,8 @@ def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame
     return pairs.mapInArrow(judge, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are linked by their full shingle sets."""
+def _shingled(documents: DataFrame, needed: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents whose ids `needed` holds."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -154,6 +156,13 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
                 rows = [part.tobytes() for part in np.split(sets, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "shingles"])
 
+    sets = documents.join(needed.distinct(), "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, shingles binary")
+    return materialize(sets, "near-duplicates")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are linked by their full shingle sets."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -164,13 +173,59 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     pairs = materialize(pairs, "near-duplicates")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(documents.join(needed, "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, shingles binary"), "near-duplicates")
+    sets = _shingled(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
     return pairs.mapInArrow(compare, "a long, b long")
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each two of the sets share, by matrix products over slices of the shingles."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1  # a shingle of one set adds to no pair
+    place = np.cumsum(shared) - 1
+    keep = shared[column]
+    owner, column = owner[keep], place[column[keep]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)  # whole numbers stay exact below 2**24
+    for low in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, (low, low + COLUMNS))
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[owner[a:b], column[a:b] - low] = 1
+        common += has @ has.T
+    return common.astype(np.int64)
+
+
+def _linked_in_buckets(members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links that join the members of each bucket (`bucket`, `doc_id`) as far as any links do.
+
+    A bucket is compared in square blocks of at most about TOGETHER members, on full sets. A
+    block gives one link for each member that it joins to another, never all pairs.
+    """
+
+    def join(table: pa.Table) -> pa.Table:
+        docs = table.column("doc_id").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles").combine_chunks()]
+        common, size = common_shingles(sets), np.array([len(x) for x in sets])
+        linked = 100 * common >= percent * (size[:, None] + size - common)
+        np.fill_diagonal(linked, True)
+        least = np.arange(len(docs))
+        while (least != (least := np.where(linked, least, len(docs)).min(1))).any():
+            pass
+        moved = least != np.arange(len(docs))
+        return pa.table({"a": docs[moved], "b": docs[least[moved]]})
+
+    parts = F.ceil(F.count(F.lit(1)) * 2 / TOGETHER).cast("int")
+    dealt = members.join(members.groupBy("bucket").agg(parts.alias("parts")), "bucket")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    dealt = dealt.select("bucket", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    dealt = dealt.select("bucket", "doc_id", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
+    sets = _shingled(documents, members.select("doc_id"))
+    return dealt.join(sets.dropDuplicates(["doc_id"]), "doc_id").groupBy("bucket", "row", "column").applyInArrow(join, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` of every document.
 
@@ -199,10 +254,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     placed = materialize(placed.join(split, "bucket", "left_semi"), "near-duplicates")
     if not placed.isEmpty():
-        x, y = placed.alias("x"), placed.alias("y")
-        apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-        rest = x.join(y, apart).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-        more = _confirmed(_likely(rest, own, percent / 100), documents, percent)
+        more = _linked_in_buckets(placed.select("bucket", "doc_id"), documents, percent)
         found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     classes = classes.join(found, F.col("class") == F.col("node"), "left").select("key1", "key2", F.coalesce("component", "class").alias("component"))

@@ -54,6 +54,9 @@ LABELLED_BLOCKS = """
 0  0   4 0.0   2 1.0   3 0.9   0
 0  0   5 0.0  90 0.0   3 1.0   0
 0  0   3 0.0   0 0.0   2 1.0   0
+0  0   2 1.0   0 0.0  42 0.0   0
+0  0   9 0.9   0 0.0  70 0.0   0
+0  0  14 0.8  60 0.0  50 0.0   0
 0  0  60 0.0   4 0.0  70 0.0   1
 0  0  35 0.1   8 0.0  45 0.0   1
 0  0  22 0.0  50 0.0  40 0.1   1
@@ -112,9 +115,9 @@ def blocks(page: str) -> list[tuple[str, int, int, int, int]]:
 
     def text(end: int) -> None:
         nonlocal linked
-        if end > at and (piece := page[at:end]).strip():
-            parts.append(piece)
-            linked += len(piece.split()) if link else 0
+        if end > at:
+            parts.append(page[at:end])
+            linked += len(parts[-1].split()) if link else 0
 
     def close() -> None:
         nonlocal linked
