@@ -72,6 +72,10 @@ def test_classifier_beats_chance_on_later_years(spark):
     assert scored.agg(F.min("score"), F.max("score")).collect()[0][0] >= 0.0
     assert scored.select(F.countDistinct("score")).collect()[0][0] > 2
     assert M.area_under_roc(scored) >= 0.65
+    ahead = M.next_day_outage_forecast(feats)
+    assert ahead.count() == feats.where("year >= 2022").select("fips_code", "date").distinct().count()
+    assert ahead.where("score is null or score < 0 or score > 1 or year(date) < 2022").isEmpty()
+    assert M.area_under_roc(ahead) >= 0.67
     feats.unpersist()
 
 

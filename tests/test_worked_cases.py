@@ -152,7 +152,7 @@ def test_station_mapping_worked_case(spark):
     )
     cmp = T.compare_station_mappings(T.primary_mapping(lookups), T.nearest_centroid(pts, cents))
     agg = T.mapping_agreement(cmp).collect()[0]
-    assert (agg.agreement_rate, agg.disagreements) == (0.5, 1)
+    assert (agg.stations, agg.disagreements, agg.agreement_pct) == (2, 1, 50.0)
     merged = {r.station_id: (r.fips_code, r.source) for r in T.merge_station_mappings(
         T.primary_mapping(lookups), T.nearest_centroid(pts, cents), "fcc", "centroid").collect()}
     assert merged == {"A": ("48001", "fcc"), "B": ("48003", "fcc"), "C": ("48003", "centroid")}
