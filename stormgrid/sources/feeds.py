@@ -54,9 +54,8 @@ def _base(path: str) -> str:
 
 
 def _csv(spark: SparkSession, paths, header: bool, sep: str = ",", multiline: bool = False, names=None) -> DataFrame:
-    r = spark.read.option("header", header).option("sep", sep).option("inferSchema", False)
-    if multiline:
-        r = r.option("multiLine", True).option("escape", '"').option("quote", '"')
+    r = spark.read.option("header", header).option("sep", sep).option("inferSchema", False).option("escape", '"')
+    r = r.option("multiLine", multiline)
     if names is not None:
         r = r.schema(", ".join(f"`{n}` string" for n in names))
     return r.csv(paths)
@@ -94,6 +93,12 @@ def scan_outage_files(
     )
 
 
+def scan_station_lookups(spark: SparkSession, path: str) -> DataFrame:
+    df = _csv(spark, path, header=True, multiline=True)
+    place = [F.col(c).try_cast("double").alias(c) for c in ("lat", "lon")]
+    return df.select("station_id", *place, "fips_code", "county_name")
+
+
 def scan_county_customers(spark: SparkSession, path: str) -> DataFrame:
     df = _csv(spark, path, header=True)
     return df.select(
@@ -169,18 +174,21 @@ def scan_storm_files(spark: SparkSession, folder: str, years=config.YEARS, patte
     """Storm detail files whose name carries a year of the period; every revision is read.
 
     Narratives hold commas, doubled quotes and line breaks, so the files are read as
-    multi-line CSV (each file is then read by one task).
+    multi-line CSV (each file is then read by one task). Files are read apart and joined by
+    column name, because their column order may differ.
     """
     paths = [p for p in list_paths(spark, f"{folder.rstrip('/')}/{pattern}")
              if (m := _STORM_YEAR.search(_base(p))) and min(years) <= int(m.group(1)) <= max(years)]
     if not paths:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in STORM_COLUMNS) + ", source_file string")
-    df = _csv(spark, paths, header=True, multiline=True)
-    df = df.toDF(*[c.lower() for c in df.columns])
-    return df.select(
+    frames = []
+    for path in paths:
+        df = _csv(spark, path, header=True, multiline=True).withColumn("source_file", F.lit(_base(path)))
+        frames.append(df.toDF(*[c.lower() for c in df.columns]))
+    return union_by_name(frames).select(
         F.col("event_id").try_cast("bigint").alias("event_id"),
         *[F.col(c) for c in STORM_COLUMNS[1:7]],
         F.col("magnitude").try_cast("double").alias("magnitude"),
         *[F.col(c) for c in STORM_COLUMNS[8:]],
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+?)/?(part-[^/]*)?$", 1).alias("source_file"),
+        "source_file",
     )
