@@ -85,9 +85,7 @@ def county_year_heatmap(df: DataFrame, top: DataFrame, years=config.YEARS) -> Da
 
 def top_counties_by_frequency(df: DataFrame, k: int = 20, since_year: int | None = None) -> DataFrame:
     """Counties (code and name) with the highest percentage of significant days."""
-    d = with_significant(df)
-    if since_year is not None:
-        d = d.where(F.col("year") >= since_year)
+    d = with_significant(select_cohort(df, since_year=since_year))
     g = d.groupBy("fips_code", "county").agg(
         F.sum(SIG).cast("long").alias("significant_days"),
         F.count(F.lit(1)).alias("total_days"),
@@ -195,7 +193,7 @@ def class_balance(df: DataFrame, flag: str) -> DataFrame:
 
 def covered_outage_rate(df: DataFrame) -> DataFrame:
     """County-days, outage county-days and their percentage over the years with coverage figures."""
-    d = df.where(F.col("coverage_available") == 1)
+    d = select_cohort(df, covered=True)
     return d.agg(
         F.count(F.lit(1)).alias("county_days"),
         F.count_if(F.col("outage_flag") == 1).alias("outage_county_days"),
@@ -207,7 +205,7 @@ def covered_outage_rate(df: DataFrame) -> DataFrame:
 
 def covered_yearly_summary(df: DataFrame) -> DataFrame:
     """Per covered year: share of outage days, size of outages (% of customers) and coverage bounds."""
-    d = df.where(F.col("coverage_available") == 1)
+    d = select_cohort(df, covered=True)
     pos = F.when(F.col("outage_pct") > 0, F.col("outage_pct"))
     return d.groupBy("year").agg(
         _pct(F.avg(F.col("outage_flag").cast("double"))).alias("outage_day_pct"),
@@ -250,7 +248,7 @@ def period_outage_summary(df: DataFrame, start_date: str, end_date: str) -> Data
 
 
 def outage_days(df: DataFrame) -> DataFrame:
-    return df.where(F.col("outage_flag") == 1)
+    return select_cohort(df, outage=True)
 
 
 def outage_days_per_county_year(df: DataFrame) -> DataFrame:

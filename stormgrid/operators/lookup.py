@@ -16,11 +16,6 @@ def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(small) if n <= max_rows else small
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = 100_000) -> DataFrame:
-    """Join `big` to a lookup table, broadcasting the lookup when its row count is within bound."""
-    return big.join(bounded_broadcast(small, max_rows), on, how)
-
-
 def single_rows(*frames: DataFrame) -> DataFrame:
     """Side by side columns of one-row aggregates, joined on a constant key."""
     out = frames[0].withColumn("_one", F.lit(1))

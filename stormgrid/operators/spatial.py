@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stormgrid import config
 from stormgrid.operators.lookup import bounded_broadcast
+from stormgrid.operators.stations import merge_station_mappings, nearest_centroid
 
 
 def _ring_crossings(ring: Column, x: Column, y: Column) -> Column:
@@ -86,3 +87,9 @@ def locate_points_in_counties(
 def unlocated_points(points: DataFrame, located: DataFrame) -> DataFrame:
     """Points that lie in no county, reported apart from the located ones."""
     return points.join(located.select("station_id"), "station_id", "left_anti")
+
+
+def map_by_boundary(points: DataFrame, located: DataFrame, centroids: DataFrame) -> DataFrame:
+    """The county of every point: the one whose outline holds it, else the one with the nearest centroid."""
+    fallback = nearest_centroid(unlocated_points(points, located), centroids)
+    return merge_station_mappings(located, fallback, "boundary", "centroid")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid import config
+from stormgrid.operators import analysis as A
 from stormgrid.operators import features as FE
 from stormgrid.operators import outages as O
 from stormgrid.operators import quality as Q
@@ -109,15 +110,18 @@ def _reports(spark: SparkSession, t: Tables, path: dict, region, years) -> dict[
     compared = T.compare_station_mappings(
         T.primary_mapping(t.station_lookups), T.nearest_centroid(active, T.region_centroids(t.county_centroids, region))
     )
+    located = G.locate_points_in_counties(active, t.county_boundaries)
     return {
         "outage_filter_retention": Q.outage_filter_retention(readings, files, region),
         "outage_reading_rejects": O.reading_rejects(O.select_outage_files(readings, files)),
         "enrichment_match_report": Q.enrichment_match_report(outage),
         "outage_daily_profile": Q.table_profile(outage),
+        "outage_daily_preview": A.sorted_preview(outage, KEY_ORDER, 20),
         "mapping_source_report": T.mapping_source_report(mapping),
+        "station_county_by_boundary": G.map_by_boundary(active, located, T.region_centroids(t.county_centroids, region)),
         "station_mapping_agreement": T.mapping_agreement(compared),
         "station_mapping_disagreements": compared.where(F.col("agree") == 0),
-        "unlocated_stations": G.unlocated_points(active, G.locate_points_in_counties(active, t.county_boundaries)),
+        "unlocated_stations": G.unlocated_points(active, located),
         "weather_filter_retention": W.weather_filter_retention(t.weather_obs, mapping, years=years),
         "weather_completeness": W.weather_completeness(weather),
         "weather_daily_profile": Q.table_profile(weather),
@@ -141,8 +145,9 @@ def build_all_daily_tables(
 
     Every stage is written under `work_dir` and committed; a rerun with the same
     `work_dir` skips committed stages and reads their tables back. The outage stage
-    resumes by year inside itself. A last stage writes the data-quality reports and the
-    rejected rows under `work_dir/reports`. Returns the feature table as written,
+    resumes by year inside itself. A last stage writes the outage table of every state, and the
+    data-quality reports, the outline-based station mapping and the rejected rows under
+    `work_dir/reports`. Returns the feature table as written,
     partitioned by year.
     """
     t = Tables(spark, data_dir)
@@ -183,6 +188,8 @@ def build_all_daily_tables(
         write_table(feats, path["county_day_features"], sort_by=KEY_ORDER, partition_by=["year"])
         finish("county_day_features")
     if "reports" not in done:
+        every_state = O.build_outage_daily_all_states(t.outage_readings, t.county_customers, years)
+        write_outage_daily_all_states(every_state, f"{work_dir}/outage_daily_all_states")
         for name, report in _reports(spark, t, path, region, years).items():
             report.write.mode("overwrite").parquet(f"{work_dir}/reports/{name}")
         matched = spark.read.parquet(f"{work_dir}/reports/enrichment_match_report").orderBy("year").collect()

@@ -64,9 +64,7 @@ def station_county_by_boundary(spark, data_dir):
     t = Tables(spark, data_dir)
     active = T.active_stations(t.station_catalog, t.weather_obs)
     located = G.locate_points_in_counties(active, t.county_boundaries)
-    rest = G.unlocated_points(active, located)
-    fallback = T.nearest_centroid(rest, T.region_centroids(t.county_centroids))
-    return T.merge_station_mappings(located, fallback, "boundary", "centroid")
+    return G.map_by_boundary(active, located, T.region_centroids(t.county_centroids))
 
 
 def centroid_distance_report(spark, data_dir):

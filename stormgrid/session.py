@@ -44,12 +44,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at the shared folder when the context has none yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write `df` as Parquet under a fresh folder of the shared checkpoint root and read it back.
 
@@ -60,9 +54,3 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder so that lost executors never recompute it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

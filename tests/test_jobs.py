@@ -7,7 +7,7 @@ from compare import assert_same_rows, duck
 from conftest import data_dir
 from stormgrid.operators import model as M
 from stormgrid.plans import pipelines as P
-from stormgrid.queries import features, outage, storm
+from stormgrid.queries import features, outage, station, storm
 from stormgrid.session import new_work_dir
 from stormgrid.sources.sinks import BuildInterrupted
 from stormgrid.sources.tables import Tables
@@ -52,6 +52,9 @@ def test_build_all_resumes(spark, scratch):
     assert_same_rows(result, duck(d), features.COUNTY_DAY_FEATURES_SQL, scratch)
     assert spark.read.parquet(f"{work}/reports/storm_category_coverage").count() == 10
     assert spark.read.parquet(f"{work}/reports/outage_reading_rejects").count() > 0
+    assert spark.read.parquet(f"{work}/reports/outage_daily_preview").count() == 20
+    assert spark.read.parquet(f"{work}/outage_daily_all_states").select("state").distinct().count() > 1
+    assert_same_rows(spark.read.parquet(f"{work}/reports/station_county_by_boundary"), duck(d), station.STATION_COUNTY_BY_BOUNDARY_SQL, scratch)
     assert spark.read.parquet(f"{work}/county_day_features").select("year").distinct().count() == 10
 
 
