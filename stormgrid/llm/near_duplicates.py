@@ -190,9 +190,10 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((len(sets), len(sets)), np.float32)  # whole numbers stay exact below 2**24
-    for low in range(0, int(shared.sum()), COLUMNS):
+    total = int(shared.sum())
+    for low in range(0, total, COLUMNS):
         a, b = np.searchsorted(column, (low, low + COLUMNS))
-        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has = np.zeros((len(sets), min(COLUMNS, total - low)), np.float32)
         has[owner[a:b], column[a:b] - low] = 1
         common += has @ has.T
     return common.astype(np.int64)
@@ -251,7 +252,11 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     placed = members.filter("doc_id not in (first, last)").join(found, F.col("doc_id") == F.col("node"), "left")
     placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    split = placed.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
+    )
+    # Similar documents meet in several bands; buckets with the same members are compared once.
+    split = split.filter("low < high").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
     placed = materialize(placed.join(split, "bucket", "left_semi"), "near-duplicates")
     if not placed.isEmpty():
         more = _linked_in_buckets(placed.select("bucket", "doc_id"), documents, percent)
