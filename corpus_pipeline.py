@@ -15,6 +15,7 @@ from stormgrid.llm import language, mixing, near_duplicates, queries, toxicity
 from stormgrid.session import materialize
 
 TOXIC_SCORE = 0.3
+ALIKE_PERCENT = 80  # word shingles that two documents share as near-duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    found = near_duplicates.near_duplicates(docs)
+    found = near_duplicates.near_duplicates(docs, ALIKE_PERCENT)
     return docs.join(found.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
 
 

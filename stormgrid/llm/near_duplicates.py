@@ -27,9 +27,8 @@ from stormgrid.llm.shingles import mix, shingle_sets
 from stormgrid.llm.texts import slices
 from stormgrid.session import materialize
 
-# 32 bands of 6 registers: at a similarity of 0.85 a pair shares no bucket once in 4 million times.
-BANDS, BAND_SIZE = 32, 6
-REGISTERS = BANDS * BAND_SIZE
+REGISTERS = 192
+MISSED = 1e-6  # bound on the probability that a pair at the threshold shares no bucket
 SPACING = 1.001  # ratio of neighbouring register values
 SCALE = 20.0  # keeps registers of the smallest sets above zero
 TOGETHER = 512  # members of a bucket in one block of comparisons
@@ -112,17 +111,24 @@ def _registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
 
-def _bands(classes: DataFrame) -> DataFrame:
-    """`bucket` and `doc_id` for each band of each sketch."""
+def band_size(threshold: float) -> int:
+    """The most registers a band may have for pairs at the threshold to share a bucket: 6 at 0.85, 5 at 0.8."""
+    sizes = range(REGISTERS, 1, -1)
+    return next((n for n in sizes if (1 - threshold**n) ** (REGISTERS // n) <= MISSED), 1)
+
+
+def _bands(classes: DataFrame, size: int) -> DataFrame:
+    """`bucket` and `doc_id` for each band of `size` registers of each sketch."""
+    bands = REGISTERS // size
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                registers = _registers(batch.column("sketch")).reshape(-1, BANDS, BAND_SIZE).astype(np.uint64)
-                key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), registers.shape[:2])
-                for k in range(BAND_SIZE):
+                registers = _registers(batch.column("sketch"))[:, : bands * size].reshape(-1, bands, size).astype(np.uint64)
+                key = np.broadcast_to(np.arange(bands, dtype=np.uint64), registers.shape[:2])
+                for k in range(size):
                     key = mix(key * np.uint64(65537) + registers[:, :, k])
-                docs = np.repeat(batch.column("doc_id").to_numpy(), BANDS)
+                docs = np.repeat(batch.column("doc_id").to_numpy(), bands)
                 yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(docs)], ["bucket", "doc_id"])
 
     return classes.select("doc_id", "sketch").mapInArrow(split, "bucket long, doc_id long")
@@ -242,7 +248,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     classes = worded.groupBy("key1", "key2").agg(F.min("doc_id").alias("class"))
     own = materialize(worded.join(classes, F.col("doc_id") == F.col("class"), "left_semi").select("doc_id", "size", "sketch"), "near-duplicates")
 
-    bands = _bands(own)
+    bands = _bands(own, band_size(percent / 100))
     shared = bands.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     members = materialize(bands.join(shared, "bucket"), "near-duplicates")
     ends = members.select("doc_id", F.explode(F.array("first", "last")).alias("end")).filter("doc_id <> end")

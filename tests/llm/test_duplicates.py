@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from stormgrid.llm import winnowing
 from stormgrid.llm.graph import components
-from stormgrid.llm.near_duplicates import likely_similarity, near_duplicates, sketches
+from stormgrid.llm.near_duplicates import REGISTERS, band_size, likely_similarity, near_duplicates, sketches
 from stormgrid.llm.shingles import shingle_sets
 
 
@@ -48,6 +49,20 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_the_corpus_keeps_one_of_two_documents_with_four_fifths_in_common(spark):
+    # Of 200 words the last 20 differ: 176 of 216 shingles are common, a similarity of 0.815.
+    texts = [" ".join(f"w{i}x{k if k < 180 else k + 1000 * copy}" for k in range(200)) for i in range(50) for copy in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()} == set(range(0, 100, 2))
+
+
+def test_pairs_at_the_threshold_share_a_bucket():
+    assert [band_size(x) for x in (0.85, 0.8)] == [6, 5]
+    for threshold in (0.3, 0.5, 0.8, 0.85, 0.95):
+        size = band_size(threshold)
+        assert (1 - threshold**size) ** (REGISTERS // size) <= 1e-6
+
+
 def test_sketches_estimate_similarity():
     a, b = " ".join(map(str, range(1000))), " ".join(map(str, range(100, 1100)))
     sets, sizes = shingle_sets(pa.array([a, b]))
