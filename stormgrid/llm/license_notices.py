@@ -1,45 +1,32 @@
 """Licence notices in whole texts, with DataFrame functions alone.
 
-The scan looks for passages that repeat a known notice. Texts and notices are sets of word
-shingles. Overlapping windows of a text, as long as each notice, get a few MinHash values; a
-window and a notice that share one are compared, and a notice is found where a window contains
-enough of its shingles.
-
-A window that lies on a notice and shares at least 80% of its shingles agrees with it on one
-MinHash value with a probability of 0.67 or more (a Jaccard similarity of 0.8 / 1.2), so all
-ROWS = 1 bands of BANDS = 16 values miss it less than once in 40 million times. Windows start at every
-shingle that some notice has; others have nothing in common with any notice.
+Every run of five words that a text shares with a known notice is a hit. Hits on the same notice
+belong together if they stand about as far apart in the text as in the notice, and the notice is
+found where they cover at least 80% of its words. So a changed word costs a notice that word
+and not all five runs through it.
+
+Licences quote and resemble each other, so several notices may be found at one place. The place
+goes to the one with the most words covered, less those that are missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stormgrid.llm.license_wordings import wordings
+
 SHINGLE = 5
-BANDS = 16
 LEAST_CONTAINED = 0.8
 
-# Notices by which works state their licence, in the words of the licences' publishers.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-)
 
+def _words(text: Column) -> Column:
+    """What stands between white space and ASCII punctuation, in lower case."""
+    return F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != "")
 
-def shingles(text: Column) -> Column:
-    """Hashes of every run of five words, in order; fewer words than that have none.
 
-    Words are what stands between white space and ASCII punctuation, in lower case.
-    """
-    words = F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != "")
+def shingles(text: Column) -> Column:
+    """Hashes of every run of five words, in order; fewer words than that have none."""
 
     def runs(w: Column) -> Column:
         return F.when(
@@ -47,44 +34,67 @@ def shingles(text: Column) -> Column:
             F.transform(F.sequence(F.lit(0), F.size(w) - SHINGLE), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE)))),
         ).otherwise(F.array().cast("array<bigint>"))
 
-    return F.transform(F.array(words), runs)[0]
+    return F.transform(F.array(_words(text)), runs)[0]
 
 
-def _bands(window: Column) -> Column:
-    """MinHash values of a window, each with its number."""
-    return F.array(*(F.xxhash64(F.lit(k), F.array_min(F.transform(window, lambda x, k=k: F.xxhash64(F.lit(k), x)))) for k in range(BANDS)))
-
-
-def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """`notice` (its number), `license` and `own` (its distinct shingles)."""
+def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """One row for each `shingle` of each notice: its `place` there, `notice` (a number), `license` and `words`."""
     rows = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, wording string")
-    return rows.select("notice", "license", F.array_distinct(shingles(F.col("wording"))).alias("own")).filter(F.size("own") > 0)
-
-
-def find_notices(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """`doc_id`, `license`, `position` (words before the notice) and `contained` (share of its shingles).
+    rows = rows.select("notice", "license", F.size(_words(F.col("wording"))).alias("words"), shingles(F.col("wording")).alias("all"))
+    return rows.select("notice", "license", "words", F.posexplode("all").alias("place", "shingle"))
+
+
+def _covered(places: Column) -> Column:
+    """Number of words in the runs that begin at the given places, in ascending order."""
+    start = F.struct(F.lit(-SHINGLE).alias("last"), F.lit(0).alias("n"))
+    return F.aggregate(places, start, lambda s, p: F.struct(p.alias("last"), (s["n"] + F.least(F.lit(SHINGLE), p - s["last"])).alias("n")), lambda s: s["n"])
+
+
+def _found(documents: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
+    """Every notice found in every text, with its first and last word; those at one place may be many."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    runs = documents.select("doc_id", F.xxhash64(text).alias("version"), shingles(text).alias("all"))
+    runs = runs.select("doc_id", "version", F.posexplode("all").alias("at", "shingle"))
+    hits = runs.join(F.broadcast(notice_table(documents.sparkSession, notices)), "shingle")
+    # Words added or left out shift later hits against the notice. Shifts up to a fifth of its
+    # length fall into one of two overlapping ranges.
+    width = F.greatest(F.lit(1), F.floor(F.col("words") * (1 - LEAST_CONTAINED))).cast("int")
+    nearby = F.floor((F.col("at") - F.col("place")) / width).cast("int")
+    hits = hits.withColumn("range", F.explode(F.array(nearby, nearby - 1)))
+    found = hits.groupBy("doc_id", "version", "notice", "license", "words", "range").agg(
+        F.sort_array(F.collect_set("place")).alias("places"), F.min(F.struct("at", "place")).alias("first"), (F.max("at") + SHINGLE).alias("end")
+    )
+    found = found.withColumn("covered", _covered(F.col("places"))).filter(F.col("covered") >= LEAST_CONTAINED * F.col("words"))
+    begin = F.greatest(F.lit(0), F.col("first.at") - F.col("first.place"))
+    gain = 2 * F.col("covered") - F.col("words")
+    return found.select("doc_id", "version", "license", begin.alias("position"), "end", gain.alias("gain"), (F.col("covered") / F.col("words")).alias("contained"))
+
+
+def _best_of_each_place(found: DataFrame) -> DataFrame:
+    """Of notices that overlap, the one that gains most, then of the others those that don't overlap it, and so on."""
+    order = Window.partitionBy("doc_id", "version").orderBy("position", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.distinct().withColumn("new", F.coalesce((F.col("position") >= before).cast("int"), F.lit(1)))
+    found = found.withColumn("place", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    notice = F.struct((-F.col("gain")).alias("loss"), (-F.col("contained")).alias("missing"), "position", "end", "license")
+    places = found.groupBy("doc_id", "version", "place").agg(F.sort_array(F.collect_list(notice)).alias("all"))
+
+    def add(kept: Column, one: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["position"] < one["end"]) & (one["position"] < k["end"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(one)))
+
+    kept = F.aggregate("all", F.slice("all", 1, 1), add)
+    return places.select("doc_id", F.explode(kept).alias("best")).select("doc_id", "best.license", "best.position", (-F.col("best.missing")).alias("contained"))
+
+
+def find_notices(documents: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
+    """`doc_id`, `license`, `position` (words before the notice) and `contained` (share of its words).
 
     One row for each licence that a text has a notice of, at its best match and the first of
-    those. Null and empty texts and texts without a notice have no row; rows that repeat an id
-    count as one text.
+    those; where notices of several licences match one place, only the best of them counts.
+    Null and empty texts and texts without a notice have no row; rows that repeat an id count as
+    one text. `notices` are (licence, wording) pairs, by default all known ones.
     """
-    spark = documents.sparkSession
-    table = notice_table(spark, notices)
-    own = table.collect()  # the fixed list above
-    known = sorted({x for row in own for x in row["own"]})
-    sizes = sorted({len(row["own"]) for row in own})
-    found = documents.select("doc_id", shingles(F.coalesce(F.col("text"), F.lit(""))).alias("all"))
-    found = found.filter(F.arrays_overlap("all", F.lit(known).cast("array<bigint>")))
-    hits = F.filter(F.sequence(F.lit(0), F.size("all") - 1), lambda i: F.get("all", i).isin(known))
-    windows = found.select("doc_id", "all", F.explode(hits).alias("hit")).select("doc_id", "all", "hit", F.explode(F.lit(sizes)).alias("size"))
-    # A window may begin before the first shingle that it shares, if the notice's opening was changed.
-    slack = F.floor(F.col("size") * (1 - LEAST_CONTAINED)).cast("int")
-    begins = F.sequence(F.greatest(F.lit(0), F.col("hit") - slack), F.col("hit"))
-    windows = windows.select("doc_id", "all", "size", F.explode(begins).alias("position"))
-    windows = windows.select("doc_id", "position", F.slice("all", F.col("position") + 1, F.col("size")).alias("window"))
-    templates = table.select("license", "own", F.explode(_bands(F.col("own"))).alias("band"))
-    pairs = windows.withColumn("band", F.explode(_bands(F.col("window")))).join(F.broadcast(templates), "band")
-    contained = F.size(F.array_intersect("window", "own")) / F.size("own")
-    pairs = pairs.select("doc_id", "license", "position", contained.alias("contained")).filter(F.col("contained") >= LEAST_CONTAINED)
-    best = pairs.groupBy("doc_id", "license").agg(F.max(F.struct("contained", (-F.col("position")).alias("back"))).alias("best"))
+    places = _best_of_each_place(_found(documents, notices or wordings()))
+    best = places.groupBy("doc_id", "license").agg(F.max(F.struct("contained", (-F.col("position")).alias("back"))).alias("best"))
     return best.select("doc_id", "license", (-F.col("best.back")).alias("position"), "best.contained")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormgrid.llm.license_notices import find_notices
+from stormgrid.llm.license_wordings import wordings
 from stormgrid.llm.mixing import mix_sources
 from stormgrid.llm.page_text import extract_text
 
@@ -40,10 +41,34 @@ def test_license_notices_with_changes_and_in_long_texts(spark):
         (7, "Released under the MIT License. Licensed under CC BY-NC 4.0."),
     ]
     found = {(r.doc_id, r.license): r for r in find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert set(found) == {(1, "MIT"), (2, "GPL-3.0"), (7, "MIT"), (7, "CC-BY-NC-4.0")}
+    assert set(found) == {(1, "MIT"), (2, "GPL-3.0"), (3, "MIT"), (7, "MIT"), (7, "CC-BY-NC-4.0")}
     assert found[1, "MIT"].position == 14_000 and found[7, "CC-BY-NC-4.0"].position == 5
 
 
+def test_each_place_goes_to_the_license_that_matches_best(spark):
+    free = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License"
+    later = " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    expected = {
+        "Licensed under the MIT License": {"MIT"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        "To the extent possible under law, Jo has waived all copyright and related or neighboring rights to this work.": {"CC0-1.0"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": {"ISC"},
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0": {"EPL-1.0"},
+        free.format("library", "Lesser General Public"): {"LGPL"},
+        free.format("program", "Affero General Public") + later.format(3): {"AGPL-3.0"},
+        free.format("program", "General Public") + later.format(2): {"GPL-2.0"},
+        free.format("program", "General Public") + " and " * 9 + free.format("program", "Affero General Public"): {"GPL", "AGPL"},
+    }
+    full = [(name, text) for name, text in wordings() if len(text) > 600]
+    assert len(full) > 20
+    expected |= {"word " * 30 + text.replace(" any ", " some ", 3): {name} for name, text in full}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {i: set() for i in range(len(expected))}
+    for r in find_notices(docs).collect():
+        found[r.doc_id].add(r.license)
+    assert list(found.values()) == list(expected.values())
+
+
 @pytest.fixture(scope="module")
 def shelves(spark):
     # Tokens: a/x 1000, a/y 100, b/z 3000; every document has ten words.
