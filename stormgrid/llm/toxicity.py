@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormgrid.llm.samples import labelled_sample
-from stormgrid.llm.texts import flat, with_text_columns
+from stormgrid.llm.texts import flat, slices, with_text_columns
 
 GRAMS = (3, 4, 5, 6)  # lengths of the n-grams in bytes, with the separators at a word's ends
 BUCKET_BITS = 18  # n-grams share 2**18 embeddings by hash
 WINDOW_WORDS = 12
 LEAST_GRAMS = 100  # a window with fewer n-grams is averaged as if it had so many
 DOCS_PER_LABEL = 1000  # bound on the documents sampled for training, for each label
-SAMPLE_CHARS = 3_000  # bound on what training reads of one sampled document
+BLOCK = 50_000  # windows whose n-grams are weighed at once in training
 DIMENSIONS = 8
 
 
@@ -131,26 +131,48 @@ def _softmax_layer(grams, lengths, toxic, emb, layer, bias, rng, epochs=4, batch
     return emb, layer, bias
 
 
-def train(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
-    """Fit the model to labelled texts. With only one label present, every text gets that label's share."""
-    rng = np.random.default_rng(seed)
-    label = np.array(toxic, np.int64)
-    if len(set(toxic)) < 2:
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 4.0 if 1 in toxic else -4.0)
-    data, starts, _ = flat(pc.utf8_lower(pa.array(texts, pa.string())), gap=2)
+def _window_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of all windows' n-grams end to end, the number each window has, and its text."""
+    data, starts, _ = flat(pc.utf8_lower(texts), gap=2)
     gap = _separators(data)
     word, text, same = _words(data, gap, starts)
     if not len(word):
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 0.0)
+        return np.zeros(0, np.int32), np.zeros(0, np.int64), text
     at, text = _windows(word, text)
-
     # All n-grams in order of where they start, so those of a window lie side by side.
     grid = np.full((len(data), len(GRAMS)), -1, np.int32)
     for k, (bucket, counts) in enumerate(_grams(data, gap, _kept(len(data), word, same))):
         grid[: len(bucket), k] = np.where(counts, bucket.astype(np.int32), -1)
     lengths = np.add.reduceat((grid >= 0).sum(1), at)
     bucket = grid[at[0] :].ravel()
-    bucket = bucket[bucket >= 0]
+    return bucket[bucket >= 0], lengths, text
+
+
+def _window_means(weights: np.ndarray, bucket: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The average weight of each window, a block of windows at a time."""
+    ends = np.concatenate(([0], np.cumsum(lengths)))
+    total = np.zeros(len(lengths))
+    for low in range(0, len(lengths), BLOCK):
+        some = ends[low : low + BLOCK + 1]
+        sums = np.concatenate(([0.0], np.cumsum(weights[bucket[some[0] : some[-1]]])))
+        total[low : low + BLOCK] = np.diff(sums[some - some[0]])
+    return total / np.maximum(lengths, LEAST_GRAMS)
+
+
+def train(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
+    """Fit the model to labelled texts. With only one label present, every text gets that label's share."""
+    rng = np.random.default_rng(seed)
+    label = np.array(toxic, np.int64)
+    if len(set(toxic)) < 2:
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 4.0 if 1 in toxic else -4.0)
+    blocks = [part.column("text") for part in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), "text")]
+    first = np.cumsum([0] + [len(block) for block in blocks])
+    parts = [_window_grams(block) for block in blocks]
+    bucket, lengths = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
+    text = np.concatenate([part[2] + start for part, start in zip(parts, first)])
+    del parts
+    if not len(lengths):
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 0.0)
     ends = np.cumsum(lengths)
 
     # Windows of toxic documents start out ranked by how much more toxic documents use their n-grams.
@@ -166,18 +188,17 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
     layer, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
     kind = label[text]
     for _ in range(3):
-        sums = np.concatenate(([0.0], np.cumsum(weights[bucket])))
-        mean = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, LEAST_GRAMS)
+        mean = _window_means(weights, bucket, lengths)
         rank = np.lexsort((-mean, text))
-        place = np.empty(len(at), np.int64)
-        place[rank] = np.arange(len(at)) - np.searchsorted(text, text[rank])
+        place = np.empty(len(lengths), np.int64)
+        place[rank] = np.arange(len(lengths)) - np.searchsorted(text, text[rank])
         # The two highest windows of each document, and as many others of clean documents.
-        use = np.flatnonzero((lengths > 0) & ((place < 2) | (kind == 0) & (rng.random(len(at)) < 2 * len(texts) / len(at))))
+        use = np.flatnonzero((lengths > 0) & ((place < 2) | (kind == 0) & (rng.random(len(lengths)) < 2 * len(texts) / len(lengths))))
         grams = np.concatenate([bucket[ends[i] - lengths[i] : ends[i]] for i in use])
         emb, layer, bias = _softmax_layer(grams, lengths[use], kind[use], emb, layer, bias, rng, rate=2.0)
         weights = emb @ (layer[:, 1] - layer[:, 0])
     weights = weights.astype(np.float32)
-    high = _highest(weights, pa.array(texts, pa.string()))
+    high = np.concatenate([_highest(weights, block) for block in blocks])
     slope, offset = _logistic(high, label)
     return ToxicityModel(weights, slope, offset)
 
@@ -195,14 +216,14 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, docs_per_label: int = DOCS_PER_LABEL, seed: int = 7) -> ToxicityModel:
-    """Train on a sample of the labelled documents.
+    """Train on the whole texts of a sample of the labelled documents.
 
     `documents` needs `doc_id` and `text`, `labels` needs `doc_id` and `toxic`; documents
     without a label, a text or an id take no part, and equal texts count once.
     """
     marks = labelled_sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "toxic", "doc_id", docs_per_label, seed)
     rows = (
-        documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        documents.select("doc_id", "text")
         .filter(F.col("text").isNotNull())
         .join(F.broadcast(marks), "doc_id")  # at most about two labels' samples
         .select("text", "toxic")

@@ -47,6 +47,20 @@ def test_toxicity_of_held_out_documents_with_unseen_endings(spark, documents):
     assert score_toxicity(odd_rows(spark).limit(0), model).count() == 0
 
 
+def test_toxicity_is_learnt_from_words_late_in_long_texts(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(240):  # an invented insult after some 4,000 characters of every third text
+        text = words("aa", 1000, rng)
+        if i % 3 == 0:
+            text[-20:-20] = ["grobzak" + rng.choice("bdfg") + rng.choice("aeiou") for _ in range(2)]
+        rows.append((i, " ".join(text), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    train = docs.filter("doc_id < 180")
+    scored = score_toxicity(docs.filter("doc_id >= 180"), fit_toxicity(train, train.select("doc_id", "toxic")))
+    assert scored.filter((F.col("score") >= 0.3).cast("int") == F.col("toxic")).count() >= 58
+
+
 def test_toxicity_without_labels_gives_every_text_the_same_score(documents):
     model = fit_toxicity(documents, documents.select("doc_id", "toxic").limit(0))
     assert score_toxicity(documents, model).select("score").distinct().count() == 1
