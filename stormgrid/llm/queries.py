@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormgrid.llm import language, license_notices, mixing, near_duplicates, packing, page_text, search, tokens, toxicity, warc, winnowing
+from stormgrid.llm import clustering, collocations, exact_duplicates, language, license_notices, mixing, near_duplicates, packing, page_text, search, tokens, toxicity, warc, winnowing
 from stormgrid.llm.samples import fold
 from stormgrid.session import new_work_dir
 
@@ -118,3 +118,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents, with their place."""
     return license_notices.find_notices(_table(spark, folder, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts up to white space, and which one of each group stays."""
+    found = exact_duplicates.exact_duplicates(_table(spark, folder, "documents"))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors of 64 components in eight clusters after ten rounds, in whole 1024ths."""
+    vectors = _table(spark, folder, "embeddings").filter(F.size("embedding") == 64)
+    vectors = vectors.select(F.col("vec_id").alias("id"), search.quantised("embedding", 1024).alias("vector")).filter("vector is not null")
+    found = clustering.k_means(vectors, clustering.first_centroids(vectors, k=8, seed=3), rounds=10)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    return collocations.collocations(_table(spark, folder, "documents"), most_words=3, least=10, top=2000)
