@@ -28,6 +28,7 @@ from stormgrid.session import materialize
 
 FILTER_BITS = 27  # the filter has 2**FILTER_BITS marks (16 MB); a fuller one only lets more rare phrases through
 WINDOW_BYTES = 2_000_000  # text handled at a time, cut between pieces
+PRINT_BITS = 40  # of a fingerprint that are counted; equal ones are told apart by their text later
 TALLY = 1_000_000  # distinct fingerprints that a task adds up before it sends them on
 SPAN_BYTES = 4_000_000  # bytes of phrases compared at a time
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -125,7 +126,8 @@ def _frequent(documents: DataFrame, n: int, least: int, before: Broadcast | None
         prints, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for _, words in _windows(batch, WINDOW_BYTES):
-                found, times = np.unique(words.fingerprints(_candidates(words, n, marks), n), return_counts=True)
+                found = words.fingerprints(_candidates(words, n, marks), n) >> np.uint64(64 - PRINT_BITS)
+                found, times = np.unique(found, return_counts=True)
                 prints, place = np.unique(np.concatenate((prints, found)), return_inverse=True)
                 counts = np.bincount(place, np.concatenate((counts, times)), len(prints)).astype(np.int64)
                 if len(prints) >= TALLY:
@@ -137,7 +139,7 @@ def _frequent(documents: DataFrame, n: int, least: int, before: Broadcast | None
         return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["fingerprint", "times"])
 
     totals = documents.mapInArrow(count, "fingerprint long, times long").groupBy("fingerprint").agg(F.sum("times").alias("times"))
-    slot = F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS)
+    slot = F.shiftrightunsigned("fingerprint", PRINT_BITS - FILTER_BITS)
     mark = F.expr("shiftleft(1L, cast(slot & 63 as int))")
     found = totals.filter(F.col("times") >= least).select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("place")).agg(F.bit_or(mark).alias("marks"))
     found = found.toArrow()  # at most as many rows as the filter has 64-bit words
@@ -200,12 +202,13 @@ def collocations(documents: DataFrame, most_words: int = 3, least: int = 10, top
     def joined(start, length):
         return F.array_join(F.slice(words, start, length), " ")
 
+    # The parts alone are shuffled; they make up the phrase again.
     cuts = phrases.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
-    cuts = cuts.withColumns({"left": joined(F.lit(1), F.col("cut")), "right": joined(F.col("cut") + 1, F.col("words") - F.col("cut"))})
+    cuts = cuts.select("lang", "a", "cut", joined(F.lit(1), F.col("cut")).alias("left"), joined(F.col("cut") + 1, F.col("words") - F.col("cut")).alias("right"))
     for side, times in (("left", "l"), ("right", "r")):
         cuts = cuts.join(counted.filter("words > 0").select("lang", F.col("phrase").alias(side), F.col("times").alias(times)), ["lang", side])
     score = F.expr("(cast(1000000 as decimal(38, 0)) * a * a) div (cast(l as decimal(38, 0)) * r)")
-    best = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best"))
+    best = cuts.groupBy("lang", F.concat_ws(" ", "left", "right").alias("phrase"), "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best"))
 
     # Every shorter phrase inside a phrase, with the highest count of one that has it.
     inner = phrases.filter("words > 2").withColumn("size", F.explode(F.sequence(F.lit(2), F.col("words") - 1)))
