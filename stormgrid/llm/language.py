@@ -12,8 +12,7 @@ thousands of blocks through the automata at once, and costs all languages the sa
 
 from __future__ import annotations
 
-import re
-from functools import lru_cache
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +23,13 @@ from pyspark.sql import functions as F
 from stormgrid.llm.samples import labelled_sample
 from stormgrid.llm.texts import flat, with_text_columns
 
-DOCS_PER_LANGUAGE = 80  # bound on the documents sampled for each language
-CHARS_PER_DOC = 400  # bound on what one sampled document adds to its language's labelled text
+DOCS_PER_LANGUAGE = 40  # bound on the documents sampled for each language
 BLOCK = 512
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
-def suffix_automaton(symbols: np.ndarray, size: int) -> np.ndarray:
-    """Transitions of the automaton of all passages of `symbols` (values below `size`); -1 where none."""
+def suffix_automaton(symbols: np.ndarray) -> list[dict[int, int]]:
+    """For each state of the automaton of all passages of `symbols`, the state that each symbol leads to."""
     step: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for c in symbols.tolist():
@@ -58,28 +55,52 @@ def suffix_automaton(symbols: np.ndarray, size: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    table = np.full((len(step), size), -1, np.int32)
-    for state, nexts in enumerate(step):
-        for c, to in nexts.items():
-            table[state, c] = to
-    return table
+    return step
 
 
-def parser_table(symbols: np.ndarray, size: int) -> np.ndarray:
-    """Flat table of (next row offset) * 2 + (1 if a phrase ended) for each state and symbol.
+@dataclass
+class Parser:
+    """A suffix automaton that numpy steps through, for many texts at once.
 
-    A symbol that no passage continues with ends the phrase and begins the next one. The
-    extra symbol `size` marks padding, which changes nothing.
+    Most states have a single way on, stored as its symbol and state. The others have a row of
+    `table`, which gives (next state) * 2 + (1 if a phrase ended) for each symbol. A symbol that no
+    passage continues with ends the phrase and begins the next one; row 0 does that for the states
+    with a single way. The extra symbol `size` marks padding, which ends nothing.
     """
-    table = suffix_automaton(symbols, size)
-    fresh = np.maximum(table[0], 0)
-    ended = table < 0
-    table = np.where(ended, fresh, table)
-    width = size + 1
-    full = np.empty((len(table), width), np.int32)
-    full[:, :size] = table * width * 2 + ended
-    full[:, size] = np.arange(len(table)) * width * 2
-    return full.ravel()
+
+    symbol: np.ndarray
+    following: np.ndarray
+    row: np.ndarray
+    table: np.ndarray
+    bits: float  # what a phrase costs
+
+    @staticmethod
+    def of(symbols: np.ndarray, size: int) -> Parser:
+        step = suffix_automaton(symbols)
+        symbol, following, row = np.full(len(step), -1, np.int16), np.zeros(len(step), np.int32), np.zeros(len(step), np.int32)
+        fail = np.ones(size + 1, np.int32)
+        for c, to in step[0].items():
+            fail[c] = to * 2 + 1
+        fail[size] = 0
+        rows = [fail]
+        for state, ways in enumerate(step):
+            if len(ways) == 1:
+                (symbol[state], to), = ways.items()
+                following[state] = to * 2
+            elif ways:
+                row[state] = len(rows) * (size + 1)
+                rows.append(own := fail.copy())
+                own[list(ways)] = np.array(list(ways.values()), np.int32) * 2
+        return Parser(symbol, following, row, np.concatenate(rows), float(np.log2(len(symbols) + 1)))
+
+    def phrases(self, read: np.ndarray) -> np.ndarray:
+        """Phrases of the text in each column of `read`."""
+        at, phrases = np.zeros(read.shape[1], np.int32), np.ones(read.shape[1], np.int32)
+        for symbol in read:
+            to = np.where(self.symbol[at] == symbol, self.following[at], self.table[self.row[at] + symbol])
+            phrases += to & 1
+            at = to >> 1
+        return phrases
 
 
 def _normal(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,57 +111,53 @@ def _normal(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return table[data], starts, ends
 
 
-@lru_cache(maxsize=2)  # a Python worker serves many tasks and builds the automata once
-def _automata(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[tuple[np.ndarray, float]], int]:
+def parsers(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[Parser], int]:
+    """The symbol of each byte, a parser for each language's labelled text, and the number of symbols."""
     normal = [_normal(pa.array([text]))[0] for _, text in samples]
-    known = np.unique(np.concatenate(normal))
+    known = np.unique(np.concatenate(normal)) if normal else np.zeros(0, np.uint8)
     symbol = np.full(256, len(known), np.int32)  # one symbol for all bytes that no sample has
     symbol[known] = np.arange(len(known))
     size = len(known) + 1
-    return symbol, [(parser_table(symbol[x], size), float(np.log2(len(x) + 1))) for x in normal], size
+    return symbol, [Parser.of(symbol[x], size) for x in normal], size
 
 
-def phrase_bits(texts: pa.Array, samples: tuple[tuple[str, str], ...]) -> np.ndarray:
-    """Bits that each text needs in each language (rows: texts, columns: `samples`)."""
-    symbol, tables, size = _automata(samples)
+def phrase_bits(texts: pa.Array, symbol: np.ndarray, languages: list[Parser], size: int) -> np.ndarray:
+    """Bits that each text needs in each language (rows: texts, columns: `languages`)."""
     data, starts, ends = _normal(texts)
     blocks = -(-(ends - starts) // BLOCK)
     text = np.repeat(np.arange(len(starts)), blocks)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
     begin = starts[text] + nth * BLOCK
     size_of = np.minimum(ends[text] - begin, BLOCK)
-    out = np.zeros((len(starts), len(tables)))
+    out = np.zeros((len(starts), len(languages)))
     order = np.argsort(-size_of, kind="stable")
     for lanes in np.array_split(order, max(1, len(order) // 4096)) if len(order) else []:
         longest = int(size_of[lanes[0]])
         place = begin[lanes][None, :] + np.arange(longest)[:, None]
         inside = np.arange(longest)[:, None] < size_of[lanes][None, :]
         read = np.where(inside, symbol[data[np.minimum(place, len(data) - 1)]], size).astype(np.int32)
-        for k, (table, cost) in enumerate(tables):
-            at, phrases = np.zeros(len(lanes), np.int32), np.ones(len(lanes), np.int32)
-            for row in read:
-                at = table[(at >> 1) + row]
-                phrases += at & 1
-            out[:, k] += np.bincount(text[lanes], phrases, len(starts)) * cost
+        for k, parser in enumerate(languages):
+            out[:, k] += np.bincount(text[lanes], parser.phrases(read), len(starts)) * parser.bits
     return out
 
 
-def language_samples(
-    documents: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, chars_per_doc: int = CHARS_PER_DOC, seed: int = 3
-) -> tuple[tuple[str, str], ...]:
-    """Labelled text of each language: pieces from the middle of some documents, at most the given number and length.
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; digits in other forms, such as a superscript 2, are none."""
+    return any(map(str.isalpha, text or ""))
+
+
+def language_samples(documents: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, seed: int = 3) -> tuple[tuple[str, str], ...]:
+    """Labelled text of each language: the whole texts of about `docs_per_language` documents.
 
     `documents` needs `doc_id`, `text` and `lang`; rows where one of them is null take no part.
     """
     usable = documents.select("doc_id", "text", "lang").filter("doc_id is not null and text is not null and lang is not null")
-    sample = labelled_sample(usable, "lang", "doc_id", docs_per_language, seed)
-    middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - chars_per_doc // 2)
-    rows = sample.select("lang", "doc_id", F.substring(F.col("text"), middle, F.lit(chars_per_doc)).alias("piece")).collect()
+    rows = labelled_sample(usable, "lang", "doc_id", docs_per_language, seed).collect()
     found: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["piece"])):
-        if LETTER.search(row["piece"]):
-            found.setdefault(row["lang"], []).append(row["piece"])
-    return tuple((lang, "\n".join(pieces)) for lang, pieces in sorted(found.items()))
+    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
+        if has_letter(row["text"]):
+            found.setdefault(row["lang"], []).append(row["text"])
+    return tuple((lang, "\n".join(texts)) for lang, texts in sorted(found.items()))
 
 
 def identify_language(documents: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -151,14 +168,14 @@ def identify_language(documents: DataFrame, samples: tuple[tuple[str, str], ...]
     to the language that sorts first. Repeated rows are judged each, and columns with the
     names of the new ones are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(samples)  # bounded by the sample's parameters
+    shared = documents.sparkSession.sparkContext.broadcast(parsers(samples))  # grows with the sample, not with the documents
     names = np.array([lang for lang, _ in samples] + [UNKNOWN], dtype=object)
 
     def judge(texts: pa.Array) -> list[pa.Array]:
         best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-        lettered = np.array([t is not None and LETTER.search(t) is not None for t in texts.to_pylist()], bool)
-        if len(shared.value) and lettered.any():
-            bits = phrase_bits(texts, shared.value)
+        lettered = np.array([has_letter(t) for t in texts.to_pylist()], bool)
+        if len(names) > 1 and lettered.any():
+            bits = phrase_bits(texts, *shared.value)
             share = 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1)
             best, score = np.where(lettered, bits.argmin(1), best), np.where(lettered, share, 0.0)
         return [pa.array(names[best], pa.string()), pa.array(score, pa.float64())]

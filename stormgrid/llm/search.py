@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 QUERY_BLOCK, SHARD = 8192, 4096  # rows of a block and of a shard, on average
 FAN_IN = 8  # lists that one merge joins
 ROWS_AT_ONCE = 512  # queries of a tile whose scores are in memory together
+NONE = -(1 << 62)  # below every score times the rows of a shard
 BLOCK = "width int, part int, ids binary, kind string, matrix binary"
 LISTS = "width int, block int, shard int, ids binary, found binary, scores binary"
 
@@ -77,14 +78,14 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 (ids, q), (others, v) = _matrix(batch, "q", row), _matrix(batch, "v", row)
                 n, found, scores = len(others), [], []
                 for at in range(0, len(ids), ROWS_AT_ONCE):
-                    # Ids ascend, so score and place together order the candidates as asked.
-                    order = (q[at : at + ROWS_AT_ONCE] @ v.T) * n + np.arange(n - 1, -1, -1)
-                    order[ids[at : at + ROWS_AT_ONCE, None] == others] = -np.inf
+                    # Ids ascend, so score and place together order the candidates as asked; whole numbers keep both exact.
+                    order = (q[at : at + ROWS_AT_ONCE] @ v.T).astype(np.int64) * n + np.arange(n - 1, -1, -1)
+                    order[ids[at : at + ROWS_AT_ONCE, None] == others] = NONE
                     best = np.argpartition(-order, min(k, n) - 1, axis=1)[:, :k]
                     value = np.take_along_axis(order, best, 1)
-                    fine = np.isfinite(value)
+                    fine = value > NONE
                     found.append(np.where(fine, others[best], -1))
-                    scores.append(np.where(fine, np.floor(np.where(fine, value, 0) / n), -np.inf))
+                    scores.append(np.where(fine, value // n, -np.inf))
                 key = [batch.column(c)[row].as_py() for c in ("width", "block", "shard")]
                 yield pa.RecordBatch.from_pylist([dict(zip(names, _lists(ids, np.concatenate(found), np.concatenate(scores), key)))], schema)
 

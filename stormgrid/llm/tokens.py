@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -19,7 +18,7 @@ from stormgrid.llm.texts import slices
 UNPRINTABLE = [b for b in range(256) if b < 33 or 127 <= b <= 160 or b == 173]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(UNPRINTABLE)}
 
-WORDS_KEPT = 1_000_000  # bound on the words whose ids a Python worker remembers
+WORDS_KEPT = 200_000  # bound on the words whose ids a Python worker remembers, some 30 MB
 
 
 class WordTokenizer(dict):
@@ -27,16 +26,21 @@ class WordTokenizer(dict):
     with a byte-level vocabulary.
 
     Such a tokenizer gives a text the ids of its words in turn, so a word is encoded when it
-    first comes up and looked up after that.
+    first comes up and looked up after that. Pickled, it is its definition alone: as the value of
+    a broadcast, a Python worker keeps its words as long as tasks use the broadcast.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         super().__init__({"": b""})
+        self._definition = definition
         tokenizer = Tokenizer.from_str(definition)
         self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
 
+    def __reduce__(self):
+        return WordTokenizer, (self._definition,)
+
     def __missing__(self, word: str) -> bytes:
         core, mark = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
         # Lower case of these two letters depends on their neighbours or takes two characters.
@@ -58,11 +62,6 @@ class WordTokenizer(dict):
         return [b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) for text in texts]
 
 
-@lru_cache(maxsize=1)  # one for each Python worker
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
-
-
 def tokenize(documents: DataFrame, tokenizer_file: str, piece_tokens: int, end_id: int) -> DataFrame:
     """The token ids of every document, cut into pieces of at most `piece_tokens`.
 
@@ -71,12 +70,12 @@ def tokenize(documents: DataFrame, tokenizer_file: str, piece_tokens: int, end_i
     null or empty text is one piece with that id alone. Repeated rows are cut each.
     """
     with open(tokenizer_file, encoding="utf-8") as f:  # read here: executors need not have the file
-        shared = documents.sparkSession.sparkContext.broadcast(f.read())
+        shared = documents.sparkSession.sparkContext.broadcast(WordTokenizer(f.read()))
     end = np.array([end_id], "<u4").tobytes()
     size = 4 * piece_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _tokenizer(shared.value)
+        words = shared.value
         for whole in batches:
             for batch in slices(whole, "text"):
                 rows = [

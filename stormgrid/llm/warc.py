@@ -90,6 +90,7 @@ def _parsed(pieces: DataFrame) -> DataFrame:
         F.octet_length("value").cast("long").alias("size"),
         F.col("head_size").cast("long").alias("head_size"),
         "length",
+        F.xxhash64("value").alias("mark"),
         _field(F.col("head"), "WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("long").alias("page_id"),
         _field(F.col("head"), "WARC-Type", r"(\w+)").alias("record_type"),
         _field(F.col("head"), "WARC-Refers-To", r"<urn:page:(-?\d+)>").cast("long").alias("refers_to"),
@@ -145,10 +146,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     owners = materialize(owners, "warc")
     records = parsed.join(owners.filter("piece = record").select("piece"), "piece", "left_semi")
     split = owners.groupBy("record").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    needed = materialize(owners.join(split, "record").select("piece", "record"), "warc")
+    spread = parsed.select("piece", "start", "file", "size", "mark").join(owners.join(split, "record").select("piece", "record"), "piece")
+    needed = materialize(spread, "warc")
     if not needed.isEmpty():
-        # Payloads with version lines: put their pieces together and read them again.
-        parts = _pieces(spark, path).join(bounded_broadcast(needed, MOST_BROADCAST), "piece")
+        # Payloads with version lines: put their pieces together and read them again. A second read may
+        # split the files elsewhere, so pieces are found by their bytes and ordered as in the first.
+        key = ["file", "size", "mark"]
+        again = _pieces(spark, path).select("file", F.octet_length("value").cast("long").alias("size"), F.xxhash64("value").alias("mark"), "value")
+        again = again.join(bounded_broadcast(needed.select(key).distinct(), MOST_BROADCAST), key, "left_semi").dropDuplicates(key)
+        parts = needed.join(again, key)
         whole = parts.groupBy("record").agg(F.array_sort(F.collect_list(F.struct("start", "piece", "value"))).alias("parts"), F.first("file").alias("file"))
         whole = whole.select("file", F.lit(0).alias("start"), F.col("record").alias("piece"), F.array_join("parts.value", VERSION).alias("value"))
         records = records.join(needed.select("piece"), "piece", "left_anti").union(_parsed(whole))

@@ -51,6 +51,33 @@ def test_archives_round_trip_with_records_inside_payloads(spark, scratch):
     assert {i: r.refers_to for i, r in found.items() if r.record_type == "revisit"} == {600: -1, 601: -1}
 
 
+def test_archives_are_read_whole_if_the_cluster_changes_between_two_reads(spark, scratch, monkeypatch):
+    """Files are split elsewhere when the number of cores changes, and records with version lines are read twice."""
+    path = f"{scratch}/resized-archives"
+    pages = {i: f"<p>{i}</p>" + "WARC/1.1\r\nno record " * (i % 3) + "x" * (i % 700) for i in range(3000)}
+    warc.write_archives(spark.createDataFrame([(i, None, h) for i, h in pages.items()], "page_id long, url string, html string").repartition(2), path)
+    pieces, sizes, split = warc._pieces, iter(("60000", "7000")), spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def resized(*args):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        return pieces(*args)
+
+    monkeypatch.setattr(warc, "_pieces", resized)
+    try:
+        found = {r.page_id: r.payload_digest for r in warc.read_archives(spark, path).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert found == {i: hashlib.sha256(h.encode()).hexdigest() for i, h in pages.items()}
+
+
+def test_large_scores_are_exact(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.integers(-500_000, 500_000, (200, 256))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<long>")
+    found = {(r.query_id, r.vec_id): r.score for r in search.top_k(table.filter("id < 50"), table, 20).collect()}
+    assert found == {(a, b): int(vectors[a] @ vectors[b]) for a, b in found} and len(found) == 1000
+
+
 def test_no_pages_make_readable_archives(spark, scratch):
     path = f"{scratch}/no-archives"
     warc.write_archives(spark.range(0).select(F.col("id").alias("page_id"), F.lit("").alias("url"), F.lit("").alias("html")), path)

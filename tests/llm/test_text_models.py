@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stormgrid.llm.language import identify_language, language_samples
+from stormgrid.llm.language import Parser, has_letter, identify_language, language_samples
 from stormgrid.llm.toxicity import fit_toxicity, score_toxicity
 
 SYLLABLES = {"aa": "ka lo mi ra tu ne so vi".split(), "bb": "brun stal ekt vorm dral pint".split(), "cc": "ouè ail éto chu ière ça".split()}
@@ -78,3 +79,31 @@ def test_language_of_held_out_documents(spark, documents):
 def test_language_without_labelled_text_is_undetermined(documents):
     samples = language_samples(documents.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in identify_language(documents, samples).select("lang_pred").distinct().collect()} == {"und"}
+
+
+def test_phrases_are_the_longest_passages_of_the_labelled_text():
+    rng = random.Random(8)
+    known = "".join(rng.choices("abc", k=400))
+    texts = ["".join(rng.choices("abcd", [5, 5, 5, 1], k=60)) for _ in range(50)]
+
+    def plain(text):  # a letter that continues no passage begins the next phrase
+        phrases, phrase = 1, ""
+        for c in text:
+            if phrase + c in known:
+                phrase += c
+            else:
+                phrases, phrase = phrases + 1, c if c in known else ""
+        return phrases
+
+    parser = Parser.of(np.array(["abcd".index(c) for c in known]), 4)
+    read = np.array([["abcd".index(c) for c in t] + [4] * 5 for t in texts], np.int32).T
+    assert parser.phrases(read).tolist() == [plain(t) for t in texts]
+
+
+def test_whole_sampled_texts_are_learnt(spark):
+    docs = spark.createDataFrame([(1, "a " * 3000 + "end", "x"), (2, "5\u00b2", "x")], "doc_id long, text string, lang string")
+    assert language_samples(docs) == (("x", "a " * 3000 + "end"),)
+
+
+def test_numbers_are_no_letters():
+    assert [has_letter(t) for t in (None, "", "5\u00b2", "\u00bd", "_ 7", "7\u00e9", "\u4e2d")] == [False] * 5 + [True] * 2
