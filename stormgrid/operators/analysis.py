@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stormgrid import config
 from stormgrid.operators.outages import add_impact_ratio, flag_significant_outage
-from stormgrid.operators.stats import approx_quantiles, box_stats, histogram
+from stormgrid.operators.lookup import single_rows
+from stormgrid.operators.stats import approx_quantiles, box_stats, histogram, ranked_medians
 from stormgrid.session import materialize
 
 SIG = "significant"
@@ -207,14 +208,17 @@ def covered_yearly_summary(df: DataFrame) -> DataFrame:
     """Per covered year: share of outage days, size of outages (% of customers) and coverage bounds."""
     d = select_cohort(df, covered=True)
     pos = F.when(F.col("outage_pct") > 0, F.col("outage_pct"))
-    return d.groupBy("year").agg(
+    years = d.groupBy("year").agg(
         _pct(F.avg(F.col("outage_flag").cast("double"))).alias("outage_day_pct"),
         F.coalesce(_pct(F.avg(pos)), F.lit(0.0)).alias("mean_outage_pct"),
-        F.coalesce(_pct(F.percentile(pos, F.lit(0.5))), F.lit(0.0)).alias("median_outage_pct"),
         _pct(F.max("outage_pct")).alias("max_outage_pct"),
         _pct(F.max("coverage_min")).alias("coverage_min_pct"),
         _pct(F.max("coverage_max")).alias("coverage_max_pct"),
     )
+    median = F.coalesce(_pct(F.col("median")), F.lit(0.0)).alias("median_outage_pct")
+    return years.join(ranked_medians(d, {"median": pos}, ("year",)), "year", "left").select(
+        "year", "outage_day_pct", "mean_outage_pct", median, "max_outage_pct", "coverage_min_pct", "coverage_max_pct"
+    )
 
 
 def period_outage_summary(df: DataFrame, start_date: str, end_date: str) -> DataFrame:
@@ -301,12 +305,9 @@ def impact_ratio_histogram(df: DataFrame, bins: int = 50, clip_upper: float = 96
 
 def impact_ratio_stats(df: DataFrame) -> DataFrame:
     r = F.col("impact_ratio")
-    return add_impact_ratio(outage_days(df)).agg(
-        F.percentile(r, F.lit(0.5)).alias("median_ratio"),
-        F.avg(r).alias("mean_ratio"),
-        F.min(r).alias("min_ratio"),
-        F.max(r).alias("max_ratio"),
-    )
+    d = add_impact_ratio(outage_days(df))
+    rest = d.agg(F.avg(r).alias("mean_ratio"), F.min(r).alias("min_ratio"), F.max(r).alias("max_ratio"))
+    return single_rows(ranked_medians(d, {"median_ratio": r}), rest)
 
 
 def duration_box_stats(df: DataFrame) -> DataFrame:
@@ -320,14 +321,9 @@ def outage_day_summary(df: DataFrame) -> DataFrame:
         F.col("outage_hours").alias("h"),
         (F.lit(100.0) * F.col("outage_pct")).alias("s"),
     )
-    return d.agg(
-        F.percentile("p", F.lit(0.5)).alias("median_peak"),
-        F.avg("p").alias("mean_peak"),
-        F.percentile("h", F.lit(0.5)).alias("median_hours"),
-        F.avg("h").alias("mean_hours"),
-        F.percentile("s", F.lit(0.5)).alias("median_outage_pct"),
-        F.avg("s").alias("mean_outage_pct"),
-    )
+    medians = ranked_medians(d, {"median_peak": F.col("p"), "median_hours": F.col("h"), "median_outage_pct": F.col("s")})
+    means = d.agg(F.avg("p").alias("mean_peak"), F.avg("h").alias("mean_hours"), F.avg("s").alias("mean_outage_pct"))
+    return single_rows(medians, means).select("median_peak", "mean_peak", "median_hours", "mean_hours", "median_outage_pct", "mean_outage_pct")
 
 
 # ---------------------------------------------------------------------------------------

@@ -112,19 +112,26 @@ def class_weights(train: DataFrame) -> DataFrame:
 
 
 def train_significant_outage_model(frame: DataFrame, last_train_year: int = 2021, max_iter: int = 100, inputs: list[str] | None = None):
-    """Fit on the model frame's county-days of years up to `last_train_year`."""
-    train = class_weights(frame.where(F.col("year") <= last_train_year))
+    """Fit on the model frame's county-days of years up to `last_train_year`; None if there are none."""
+    train = frame.where(F.col("year") <= last_train_year)
+    if train.isEmpty():
+        return None
+    train = class_weights(train)
     assembler = VectorAssembler(inputCols=inputs or feature_names(), outputCol="x", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="x", labelCol="label", weightCol="weight", maxIter=max_iter, regParam=1e-3)
     return Pipeline(stages=[assembler, lr]).fit(train)
 
 
+def with_score(model, frame: DataFrame) -> DataFrame:
+    """Adds `score`, the probability of label 1; without a model every row has the same, 0.5."""
+    if model is None:
+        return frame.withColumn("score", F.lit(0.5))
+    return model.transform(frame).withColumn("score", vector_to_array("probability")[1])
+
+
 def score_significant_outages(model, frame: DataFrame, first_test_year: int = 2022) -> DataFrame:
     """(fips_code, county, date, label, score) for the model frame's county-days from `first_test_year` on."""
-    scored = model.transform(frame.where(F.col("year") >= first_test_year))
-    return scored.select(
-        "fips_code", "county", "date", "label", vector_to_array("probability")[1].alias("score")
-    )
+    return with_score(model, frame.where(F.col("year") >= first_test_year)).select("fips_code", "county", "date", "label", "score")
 
 
 def significant_outage_classifier(features: DataFrame, last_train_year: int = 2021) -> DataFrame:
@@ -162,7 +169,12 @@ def forecast_frame(features: DataFrame) -> tuple[DataFrame, list[str]]:
         F.max((F.col("max_customers_out") > 0).cast("int")).alias("label"), F.max("outage_pct").alias("share"), *(f.alias(c) for c, f in columns.items())
     )
     past = Window.partitionBy("fips_code").orderBy("date")
-    known = {f"outages_{n}": F.coalesce(F.avg("label").over(past.rowsBetween(-n, -1)), F.lit(0.0)) for n in PAST_DAYS}
+    # A rate over n days is a difference of two running sums, whatever n is.
+    upto = F.sum("label").over(past.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumns({"upto": F.coalesce(upto, F.lit(0)), "nth": F.row_number().over(past)})
+    known = {
+        f"outages_{n}": F.coalesce(F.try_divide(F.col("upto") - F.lag("upto", n, 0).over(past), F.least(F.col("nth") - 1, F.lit(n))), F.lit(0.0)) for n in PAST_DAYS
+    }
     known["share_7"] = F.coalesce(F.avg("share").over(past.rowsBetween(-7, -1)), F.lit(0.0))
     known |= {f"{c}_before": F.coalesce(F.lag(F.col(c).cast("double")).over(past), F.lit(0.0)) for c in (*weather, "any_storm", "total_events")}
     state = days.groupBy(F.date_add("date", 1).alias("date")).agg(F.avg("label").alias("state_outages"), F.avg("any_storm").alias("state_storms"))
@@ -178,8 +190,8 @@ def next_day_outage_forecast(features: DataFrame, last_train_year: int = 2021) -
     frame, inputs = forecast_frame(features)
     frame = materialize(frame, "outage_forecast_frame")
     model = train_significant_outage_model(frame, last_train_year, inputs=inputs)
-    scored = model.transform(frame.where(F.col("year") > last_train_year))
-    scored = materialize(scored.select("fips_code", "date", "label", vector_to_array("probability")[1].alias("score")), "outage_forecast")
+    scored = with_score(model, frame.where(F.col("year") > last_train_year))
+    scored = materialize(scored.select("fips_code", "date", "label", "score"), "outage_forecast")
     report_area(scored, "next-day outage forecast")
     return scored
 

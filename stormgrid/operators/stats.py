@@ -1,22 +1,46 @@
 """Distribution summaries: exact and approximate quantiles, histograms and box-plot figures.
 
-Exact quantiles use Spark's `percentile`, which interpolates linearly between order
-statistics (rank p x (n - 1) from 0); its partial state is a map of distinct values to
-counts, small for the daily measures summarised here. `percentile_approx` answers the
+Exact quantiles interpolate linearly between order statistics (rank p x (n - 1) from 0).
+Spark's `percentile` keeps a map of distinct values to counts, small for measures with few
+values, such as hours; `ranked_medians` serves measures whose values hardly repeat.
+`percentile_approx` answers the
 same question for very large populations within a stated rank error.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormgrid.session import materialize
+
 
 def exact_quantiles(col: str, probs: dict[str, float]) -> list[Column]:
     """Aggregate expressions of exact, linearly interpolated quantiles, one per name."""
     return [F.percentile(F.col(col), F.lit(p)).alias(name) for name, p in probs.items()]
 
 
+def ranked_medians(values: DataFrame, columns: dict[str, Column], by: tuple[str, ...] = ()) -> DataFrame:
+    """The exact median of each of `columns` per group, however many distinct values there are.
+
+    Values are counted, sorted into ranges and ranked within their range, so no task holds all
+    values of a group. Nulls are left out; a column without values has a null median.
+    """
+    measures = F.explode(F.array(*(F.struct(F.lit(name).alias("measure"), c.cast("double").alias("value")) for name, c in columns.items())))
+    group = [*by, "measure"]
+    counts = values.select(*by, measures.alias("m")).select(*by, "m.*").where("value is not null").groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
+    ranges = materialize(counts.repartitionByRange(*group, "value").withColumn("part", F.spark_partition_id()), "medians")
+    whole = Window.partitionBy(*group)
+    sizes = ranges.groupBy(*group, "part").agg(F.sum("n").alias("size"))
+    before = F.coalesce(F.sum("size").over(whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = ranges.join(sizes.withColumns({"before": before, "middle": (F.sum("size").over(whole) - 1) / 2}), [*group, "part"])
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy(*group, "part").orderBy("value"))
+    placed = placed.withColumn("upto", upto)
+    low, high = (F.min(F.when(F.col("upto") > f("middle"), F.col("value"))) for f in (F.floor, F.ceil))
+    medians = placed.groupBy(*group).agg(F.when(low == high, low).otherwise(0.5 * low + 0.5 * high).alias("median"))
+    return medians.groupBy(*by).agg(*(F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in columns))
+
+
 def approx_quantiles(col: str, probs: list[float], rank_error: float = 0.01) -> Column:
     """Aggregate expression: array of approximate quantiles with rank error at most `rank_error` x n.
 

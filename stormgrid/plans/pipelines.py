@@ -23,6 +23,7 @@ from stormgrid.operators import stations as T
 from stormgrid.operators import storms as S
 from stormgrid.operators import weather as W
 from stormgrid.sources.sinks import BuildInterrupted, CommitLog, write_table
+from stormgrid.session import materialize
 from stormgrid.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -106,7 +107,7 @@ def _reports(spark: SparkSession, t: Tables, path: dict, region, years) -> dict[
     mapping = spark.read.parquet(path["station_county"])
     readings = t.outage_readings
     files = O.choose_outage_files(readings, years)
-    active = T.active_stations(t.station_catalog, t.weather_obs, region, years)
+    active = materialize(T.active_stations(t.station_catalog, t.weather_obs, region, years), "active_stations")  # reports read it too
     compared = T.compare_station_mappings(
         T.primary_mapping(t.station_lookups), T.nearest_centroid(active, T.region_centroids(t.county_centroids, region))
     )

@@ -61,13 +61,20 @@ def _csv(spark: SparkSession, paths, header: bool, sep: str = ",", multiline: bo
     return r.csv(paths)
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of a CSV file goes on in the next line, which leaves a line with an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def scan_outage_files(
     spark: SparkSession, folder: str, years=config.YEARS, names=("outages_{year}.csv", "otuages_{year}.csv")
 ) -> DataFrame:
     """One file per year, the first existing name of `names`; missing years are skipped with a warning.
 
     Each file is read on its own and the files are unioned by column name, because the
-    column order and the name of the count (`sum` in some years) change between years.
+    column order and the name of the count (`sum` in some years) change between years. A file
+    is read in splits, by many tasks, unless a county name in it holds a line break.
     """
     frames, missing = [], []
     for year in years:
@@ -75,7 +82,7 @@ def scan_outage_files(
         if path is None:
             missing.append(year)
             continue
-        df = _csv(spark, path, header=True)
+        df = _csv(spark, path, header=True, multiline=_has_quoted_line_breaks(spark, path))
         if "customers_out" not in df.columns and "sum" in df.columns:
             df = df.withColumnRenamed("sum", "customers_out")
         frames.append(df.withColumn("source_file", F.lit(_base(path))))
@@ -117,7 +124,7 @@ def scan_coverage_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_county_centroids(spark: SparkSession, path: str) -> DataFrame:
-    df = _csv(spark, path, header=True)
+    df = _csv(spark, path, header=True, multiline=True)
     return df.select("fips_code", "name", F.col("lat").try_cast("double").alias("lat"), F.col("lng").try_cast("double").alias("lng"))
 
 
@@ -127,7 +134,7 @@ def scan_station_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_zone_crosswalk(spark: SparkSession, path: str) -> DataFrame:
-    df = _csv(spark, path, header=False, sep="|", names=CROSSWALK_COLUMNS)
+    df = _csv(spark, path, header=False, sep="|", multiline=True, names=CROSSWALK_COLUMNS)
     return df.withColumns({"lat": F.col("lat").try_cast("double"), "lon": F.col("lon").try_cast("double")})
 
 
@@ -149,8 +156,9 @@ def scan_weather_files(spark: SparkSession, folder: str, years=config.YEARS, nam
     if df is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in WEATHER_COLUMNS) + ", line_no bigint")
     pos = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    places = sorted(df.select("_metadata.file_path").distinct().toPandas()["file_path"])  # one row for each file
-    place = F.array_position(F.lit(places), F.col("_metadata.file_path")).cast("long")
+    # The files as listed for the scan; the list and the rows write an empty authority in two ways.
+    places = [re.sub(r"^(\w+):///", r"\1:/", p) for p in sorted(df.inputFiles())]
+    place = F.array_position(F.lit(places), F.regexp_replace("_metadata.file_path", r"^(\w+):///", "$1:/")).cast("long")
     block_mib = F.floor(F.col("_metadata.file_block_start") / F.lit(1 << 20)).cast("long")
     line_no = place * F.lit(10**15) + block_mib * F.lit(10**10) + pos
     return df.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormgrid import config
+from stormgrid.operators import interruptions as I
 from stormgrid.operators import outages as O
 from stormgrid.operators import storms as S
 from stormgrid.operators import weather as W
@@ -107,6 +108,41 @@ def outage_rollup_table(spark: SparkSession, log_path: str, years=config.YEARS)
     return g.withColumn("outage_hours", F.col("outage_intervals") * F.lit(config.INTERVAL_HOURS))
 
 
+ALERT_KEYS = ["source_file", "fips_code", "date"]
+ALERT_LOG = "source_file string, fips_code string, date date, seen array<struct<time timestamp_ntz, customers bigint>>"
+
+
+def outage_alert_stream(
+    readings: DataFrame, log_path: str, checkpoint: str, region: config.Region = config.HOME, years=config.YEARS, available_now: bool = True
+) -> StreamingQuery:
+    """Start collecting the readings with customers out, per file, county and day.
+
+    The state of a county-day is the set of its distinct readings, so repeated rows and rows that
+    arrive twice change nothing, and a late row touches its own day alone. A file without such
+    readings still adds a row, so that it counts as seen.
+    """
+    names = [n.format(year=y) for y in years for n in O.OUTAGE_FILE_NAMES]
+    r = O.clean_readings(readings.where(F.col("source_file").isin(names)))
+    counted = (F.col("state") == F.lit(region.name)) & (F.col("customers") > 0) & F.col("date").between(*map(F.lit, config.period_bounds(years)))
+    reading = F.struct(F.col("run_start_time").alias("time"), "customers")
+    r = r.select("source_file", *(F.when(counted, F.col(c)).alias(c) for c in ALERT_KEYS[1:]), F.when(counted, reading).alias("reading"))
+    return _start(r.groupBy(*ALERT_KEYS).agg(F.collect_set("reading").alias("seen")), _append_batch(log_path, ALERT_KEYS), checkpoint, available_now, "outage_alerts")
+
+
+def outage_alerts_table(spark: SparkSession, log_path: str, customers: DataFrame, years=config.YEARS) -> DataFrame:
+    """The alerts as of the readings that have arrived, each once.
+
+    An alert stands here as soon as its first reading above the limit is logged. `closed_at` follows
+    from the last reading, so a county that falls silent still closes its alert, and a late
+    reading extends or joins alerts at the next look.
+    """
+    current = latest_versions(_read_log(spark, log_path, ALERT_LOG), ALERT_KEYS)
+    chosen = O.outage_file_choice(current, years).select("source_file")
+    kept = current.join(F.broadcast(chosen), "source_file", "left_semi")  # one row per year
+    slots = kept.select("fips_code", F.explode("seen").alias("r")).groupBy("fips_code", F.col("r.time").alias("time"))
+    return I.outage_alerts(slots.agg(F.max("r.customers").alias("customers")), customers)
+
+
 # ---------------------------------------------------------------------------------------
 # Storms
 # ---------------------------------------------------------------------------------------

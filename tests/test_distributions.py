@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.operators import analysis as A
 from stormgrid.operators import stations as T
-from stormgrid.operators.stats import box_stats, histogram
+from stormgrid.operators.stats import box_stats, histogram, ranked_medians
 
 
 def outage_rows(spark, hours, year=2021):
@@ -109,3 +109,14 @@ def test_period_summary_peak_date_is_earliest(spark):
     ).withColumn("date", F.to_date("date"))
     r = A.period_outage_summary(df, "2022-01-25", "2022-02-10").collect()[0]
     assert (r.days, r.peak_customers_out, str(r.peak_date), r.customer_hours) == (3, 9, "2022-01-27", 7.5)
+
+
+def test_ranked_medians_equal_percentiles(spark):
+    rows = [(i % 3, float((i * 7919) % 1000) / 7, None if i % 3 == 2 else float(i % 4)) for i in range(1000)] + [(5, None, None), (6, 2.0, 1.0)]
+    values = spark.createDataFrame(rows, "g int, a double, b double").repartition(6)
+    columns = {"a_median": F.col("a"), "b_median": F.col("b")}
+    want = [F.percentile(c, F.lit(0.5)).alias(name) for name, c in columns.items()]
+    found = {tuple(r) for r in ranked_medians(values, columns, ("g",)).collect()}
+    assert found == {tuple(r) for r in values.where("g <> 5").groupBy("g").agg(*want).collect()}
+    assert ranked_medians(values, columns).collect() == values.agg(*want).collect()
+    assert [tuple(r) for r in ranked_medians(values.limit(0), columns).collect()] == [(None, None)]

@@ -112,3 +112,19 @@ def test_written_table_is_sorted_and_partitioned(spark, scratch):
     assert sorted(back.select("year").distinct().toPandas()["year"]) == [2021, 2022]
     rows = spark.read.parquet(f"{path}/year=2021").collect()
     assert [(r.fips_code, r.date) for r in rows] == [("48001", "2021-01-01"), ("48003", "2021-01-02")]
+
+
+def test_names_with_line_breaks_survive_the_files(spark, scratch):
+    """Made-up names that go on in the next line."""
+    csv = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    folder = _folder(scratch, "line-breaks")
+    names = ["Two\nLines", 'The "Old"\nCounty', "Plain"]
+    rows = [(n, f"4800{i}", "Texas", "5", "2020-01-01 00:00:00") for i, n in enumerate(names)]
+    spark.createDataFrame(rows, "county string, fips_code string, state string, customers_out string, run_start_time string").write.options(**csv).csv(f"{folder}/outages_2020.csv")
+    spark.createDataFrame([(f"4800{i}", n, 1.0, 2.0) for i, n in enumerate(names)], "fips_code string, name string, lat double, lng double").write.options(**csv).csv(f"{folder}/centroids")
+    zones = spark.createDataFrame([("TX", "001", "a", n, "b", "c", "48001", "d", "e", "1", "2") for n in names], ", ".join(f"{c} string" for c in feeds.CROSSWALK_COLUMNS))
+    zones.write.options(**{**csv, "header": False, "sep": "|"}).csv(f"{folder}/zones")
+    read = feeds.scan_outage_files(spark, folder, [2020])
+    assert {(r.county, r.fips_code, r.customers_out) for r in read.collect()} == {(n, f"4800{i}", "5") for i, n in enumerate(names)}
+    assert {(r.name, r.lat) for r in feeds.scan_county_centroids(spark, f"{folder}/centroids").collect()} == {(n, 1.0) for n in names}
+    assert {(r.name, r.lon) for r in feeds.scan_zone_crosswalk(spark, f"{folder}/zones").collect()} == {(n, 2.0) for n in names}

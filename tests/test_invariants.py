@@ -1,5 +1,7 @@
 """Invariants of the daily tables that hold whatever the data."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -64,7 +66,8 @@ def test_storm_table_survives_repartitioning(spark):
     t = Tables(spark, data_dir("odd"))
     a = S.build_storm_daily(t.storm_events, t.zone_crosswalk)
     b = S.build_storm_daily(t.storm_events.repartition(13, "event_id"), t.zone_crosswalk.repartition(3))
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    # Codes may be null, which Python can't sort.
+    assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
 
 
 def test_plans_keep_python_out_of_the_hot_path(spark):

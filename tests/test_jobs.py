@@ -8,7 +8,7 @@ from conftest import data_dir
 from stormgrid.operators import model as M
 from stormgrid.plans import pipelines as P
 from stormgrid.queries import features, outage, station, storm
-from stormgrid.session import new_work_dir
+from stormgrid.session import materialize, new_work_dir
 from stormgrid.sources.sinks import BuildInterrupted
 from stormgrid.sources.tables import Tables
 
@@ -94,3 +94,12 @@ def test_event_files_merged_in_any_order_give_the_latest_revisions(spark, scratc
     backward = P.load_event_files(events, work, order=list(reversed(files)))
     for result in (forward, backward):
         assert_same_rows(result, duck(d), storm.STORM_EVENTS_LATEST_REVISION_SQL, scratch)
+
+
+def test_models_without_rows_or_without_training_rows(spark):
+    d = data_dir("sf0.001")
+    table = materialize(features.county_day_features(spark, d), "test_features")
+    for model in (M.significant_outage_classifier, M.next_day_outage_forecast):
+        assert model(table.limit(0)).count() == 0
+        later = table.where("year = 2023")
+        assert {r.score for r in model(later).select("score").distinct().collect()} == {0.5}
