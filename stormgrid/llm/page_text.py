@@ -79,8 +79,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
 # Words in class names and ids: those that mark an element beside the text whatever else the
-# name says, those that do so alone, and those that speak against it.
-ALWAYS_SIDE = frozenset("ad ads advert adverts advertisement sponsored promo comment comments disqus cookie cookies consent newsletter subscribe related share sharing social".split())
+# name says; those that in an article do so only next to words for a kind of box, since it may
+# also have a section on related work or share prices; those that mark one alone, and those
+# that speak against it.
+ALWAYS_SIDE = frozenset("ad ads advert adverts advertisement sponsored disqus cookie consent".split())
+OFTEN_TOPIC = frozenset("promo comment comments cookies newsletter subscribe related share sharing social".split())
+BOX = frozenset("area articles bar block box button buttons container count form group icons inner item items links list panel posts reader row section thread tools user widget wrap wrapper".split())
 OFTEN_SIDE = frozenset("nav navbar navigation menu header footer sidebar aside banner notice popup modal breadcrumb breadcrumbs widget widgets login toolbar masthead copyright pagination".split())
 NOT_SIDE = frozenset("article body content entry has main no post story text with".split())
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
@@ -102,7 +106,8 @@ def _beside(tag: str, rest: str, in_article: bool) -> bool:
         if name in ("class", "id"):
             for one in value.split():
                 parts = {p.lower() for p in NAME_PART.findall(one)}
-                if parts & ALWAYS_SIDE or parts & OFTEN_SIDE and not parts & NOT_SIDE:
+                topic = in_article and parts - OFTEN_TOPIC - OFTEN_SIDE - BOX
+                if parts & ALWAYS_SIDE or parts & OFTEN_TOPIC and not topic or parts & OFTEN_SIDE and not parts & NOT_SIDE:
                     return True
     return False
 
