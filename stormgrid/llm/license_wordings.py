@@ -12,6 +12,10 @@ NOTICES = (
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License'),
+    *(
+        (f"MPL-{v}", f'The contents of this file are subject to the Mozilla Public License Version {v} (the "License"); you may not use this file except in compliance with the License')
+        for v in ("1.0", "1.1")
+    ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
     ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
@@ -24,10 +28,10 @@ NOTICES = (
 
 # Licence, name in its notices, and version if they state one.
 GNU = (
-    *(("GPL" + v, "General Public", n) for v, n in (("", None), ("-2.0", "2"), ("-3.0", "3"))),
+    *(("GPL" + v, "General Public", n) for v, n in (("", None), ("-1.0", "1"), ("-2.0", "2"), ("-3.0", "3"))),
     *(("LGPL" + v, "Lesser General Public", n) for v, n in (("", None), ("-2.1", "2.1"), ("-3.0", "3"))),
     *(("LGPL" + v, "Library General Public", n) for v, n in (("", None), ("-2.0", "2"))),
-    *(("AGPL" + v, "Affero General Public", n) for v, n in (("", None), ("-3.0", "3"))),
+    *(("AGPL" + v, "Affero General Public", n) for v, n in (("", None), ("-1.0", "1"), ("-3.0", "3"))),
 )
 NAMES = (
     ("MIT", "MIT License"),
@@ -35,10 +39,9 @@ NAMES = (
     ("BSD", "BSD License"),
     ("BSD-2-Clause", "BSD 2-Clause License"),
     ("BSD-3-Clause", "BSD 3-Clause License"),
-    ("Apache-2.0", "Apache License, Version 2.0"),
+    *((f"Apache-{v}", f"Apache License, Version {v}") for v in ("1.0", "1.1", "2.0")),
     ("Apache-2.0", "Apache 2.0 License"),
-    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
-    ("MPL-2.0", "Mozilla Public License 2.0"),
+    *((f"MPL-{v}", f"Mozilla Public License{mark} {v}") for v in ("1.0", "1.1", "2.0") for mark in (", v.", ", Version", "")),
     ("EPL-1.0", "Eclipse Public License 1.0"),
     ("EPL-2.0", "Eclipse Public License 2.0"),
     ("BSL-1.0", "Boost Software License, Version 1.0"),
@@ -91,4 +94,6 @@ def wordings() -> list[tuple[str, str]]:
     """(licence, wording) of every known notice."""
     articles = ("the ", "", "the terms of the ")
     plain = [(name, f"{lead} {article}{title}") for (name, title), lead, article in product(NAMES, LEADS, articles)]
-    return [*NOTICES, *plain, *_gnu(), *_creative_commons(), *_full_texts()]
+    known = [*NOTICES, *plain, *_gnu(), *_creative_commons(), *_full_texts()]
+    # Identifiers in source files; those of one word, such as MIT, are too short to be told from other text.
+    return known + [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in known})]

@@ -69,6 +69,29 @@ def test_each_place_goes_to_the_license_that_matches_best(spark):
     assert list(found.values()) == list(expected.values())
 
 
+def test_versions_are_told_apart(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version"
+    expected = {gnu.format(1): "GPL-1.0", gnu.format(2): "GPL-2.0", gnu.format(3): "GPL-3.0"}
+    expected |= {f"Licensed under the Apache License, Version {v}": f"Apache-{v}" for v in ("1.0", "1.1", "2.0")}
+    expected |= {f"Distributed under the Mozilla Public License, v. {v}": f"MPL-{v}" for v in ("1.1", "2.0")}
+    expected |= {f"/* SPDX-License-Identifier: {x} */": x for x in ("Apache-2.0", "GPL-3.0")}
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(expected)], "doc_id long, text string, license string")
+    found = find_notices(docs).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(expected.values()))
+    assert find_notices(docs.limit(0)).count() == 0
+
+
+def test_sections_of_an_article_stay_whatever_their_topic(spark):
+    page = "<article><p>How it began in the first of many years.</p>{}</article>"
+    text = "<p>A paragraph with enough words to be read as one.</p>"
+    stays = [f"<section class='related-work'>{text}</section>", f"<div id='share-prices'>{text}</div>"]
+    goes = [f"<div class='{name}'>{text}</div>" for name in ("related-posts", "share-buttons", "comments", "ad-summer", "user-comments")]
+    docs = spark.createDataFrame([(i, page.format(part)) for i, part in enumerate(stays + goes)], "page_id long, html string")
+    found = {r.page_id for r in extract_text(docs).filter("text like '%enough words%'").collect()}
+    assert found == {0, 1}
+    assert extract_text(docs.limit(0)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def shelves(spark):
     # Tokens: a/x 1000, a/y 100, b/z 3000; every document has ten words.
