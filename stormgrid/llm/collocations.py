@@ -27,10 +27,10 @@ from stormgrid.llm.shingles import BASE, mix
 from stormgrid.session import materialize
 
 FILTER_BITS = 27  # the filter has 2**FILTER_BITS marks (16 MB); a fuller one only lets more rare phrases through
-WINDOW_BYTES = 2_000_000  # text handled at a time, cut between pieces
+WINDOW_BYTES = 1_000_000  # text handled at a time, cut between pieces
 PRINT_BITS = 40  # of a fingerprint that are counted; equal ones are told apart by their text later
-TALLY = 1_000_000  # distinct fingerprints that a task adds up before it sends them on
-SPAN_BYTES = 4_000_000  # bytes of phrases compared at a time
+TALLY = 500_000  # distinct fingerprints that a task adds up before it sends them on
+SPAN_BYTES = 2_000_000  # bytes of phrases compared at a time
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BREAK = np.zeros(256, bool)  # ends a piece
@@ -153,7 +153,7 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int) -> DataF
 
     Words have A-Z in lower case and are joined by single spaces. A run never crosses a line break
     or one of `.,;:!?`. Every language counts on its own; null counts as the language `und`. A row
-    with 0 words and a null phrase has the number of all words of a language, and each language
+    with 0 words and an empty phrase has the number of all words of a language, and each language
     with a word has one. Null and empty texts have no words.
     """
     texts = documents.select("lang", "text")
@@ -165,7 +165,8 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int) -> DataF
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, words in _windows(batch, WINDOW_BYTES):
-                rows: list[tuple[str | None, int, int]] = [(None, 0, len(words.end))]
+                head = language + "\n"  # no phrase has a line break
+                rows = [(head, len(words.end))]
                 for n, own in enumerate(filters, 1):
                     first = _candidates(words, n, filters[n - 2].value if n > 1 else None)
                     prints = words.fingerprints(first, n)
@@ -174,14 +175,17 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int) -> DataF
                     _, pointer, place = np.unique(prints, return_index=True, return_inverse=True)
                     other = words.differ(first, first[pointer[place]], n)
                     times = np.bincount(place[~other], minlength=len(pointer))
-                    rows += zip(words.texts(first[pointer], n), [n] * len(pointer), times.tolist())
-                    rows += ((text, n, 1) for text in words.texts(first[other], n))  # collisions
-                phrase, size, times = zip(*rows)
-                columns = [pa.array([language] * len(rows)), pa.array(phrase, pa.string()), pa.array(size, pa.int32()), pa.array(times, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "times"])
-
-    found = texts.mapInArrow(spell_out, "lang string, phrase string, words int, times long")
-    found = found.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
+                    rows += zip((head + text for text in words.texts(first[pointer], n)), times.tolist())
+                    rows += ((head + text, 1) for text in words.texts(first[other], n))  # collisions
+                key, times = zip(*rows)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(times, pa.int64())], ["key", "times"])
+
+    # Language and phrase are one short key while they are shuffled.
+    found = texts.mapInArrow(spell_out, "key string, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    phrase = F.substring_index("key", "\n", -1)
+    language = F.substring(F.col("key"), F.lit(1), F.length("key") - F.length(phrase) - 1)
+    words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+    found = found.select(language.alias("lang"), phrase.alias("phrase"), words.alias("words"), "times")
     return found.filter((F.col("times") >= least) | (F.col("words") == 0) & (F.col("times") > 0))
 
 
