@@ -4,8 +4,9 @@ Running sums of a polynomial over the bytes give the fingerprint of any run of w
 difference of two sums. Phrases are counted length by length, since a frequent phrase has only
 frequent parts:
 
-1. Tasks count the fingerprints of all runs of words whose parts passed the length before, and a
-   shuffle adds them up. The frequent ones are marked in a filter of fixed size.
+1. Tasks count the fingerprints of all runs of words whose parts passed the length before and send
+   them, sorted and without their common leading bits, to the owners of ranges of fingerprints, where
+   they are added up. The frequent ones are marked in a filter of fixed size.
 2. Once all lengths are known, each task keeps a pointer to one occurrence of each marked
    fingerprint, compares the bytes of every other occurrence with it, and spells out the phrase.
 3. A shuffle by the phrases themselves gives their exact counts. Colliding fingerprints can only
@@ -29,7 +30,8 @@ from stormgrid.session import materialize
 FILTER_BITS = 27  # the filter has 2**FILTER_BITS marks (16 MB); a fuller one only lets more rare phrases through
 WINDOW_BYTES = 1_000_000  # text handled at a time, cut between pieces
 PRINT_BITS = 40  # of a fingerprint that are counted; equal ones are told apart by their text later
-TALLY = 500_000  # distinct fingerprints that a task adds up before it sends them on
+LOW_BITS = 29  # of them that are sent for each fingerprint; the others name its owner, one of 2048
+TALLY = 1_000_000  # fingerprints that a task adds up before it sends them on
 SPAN_BYTES = 2_000_000  # bytes of phrases compared at a time
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -123,22 +125,41 @@ def _frequent(documents: DataFrame, n: int, least: int, before: Broadcast | None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = None if before is None else before.value
-        prints, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        tally, size = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
         for batch in batches:
             for _, words in _windows(batch, WINDOW_BYTES):
                 found = words.fingerprints(_candidates(words, n, marks), n) >> np.uint64(64 - PRINT_BITS)
-                found, times = np.unique(found, return_counts=True)
-                prints, place = np.unique(np.concatenate((prints, found)), return_inverse=True)
-                counts = np.bincount(place, np.concatenate((counts, times)), len(prints)).astype(np.int64)
-                if len(prints) >= TALLY:
-                    yield sent(prints, counts)
-                    prints, counts = prints[:0], counts[:0]
-        yield sent(prints, counts)
+                tally.append(np.unique(found, return_counts=True))
+                size += len(tally[-1][0])
+                if size >= TALLY:
+                    tally = [added_up(tally)]
+                    size = len(tally[0][0])
+                    if size >= TALLY // 2:
+                        yield sent(*tally[0])
+                        tally, size = [], 0
+        if size:
+            yield sent(*added_up(tally))
+
+    def added_up(tally: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        prints, counts = (np.concatenate(x) for x in zip(*tally))
+        order = np.argsort(prints)
+        prints, counts = prints[order], counts[order]
+        first = np.flatnonzero(np.diff(prints, prepend=~prints[:1]))
+        return prints[first], np.add.reduceat(counts, first)
 
     def sent(prints: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["fingerprint", "times"])
-
-    totals = documents.mapInArrow(count, "fingerprint long, times long").groupBy("fingerprint").agg(F.sum("times").alias("times"))
+        """One row for each owner of a range of fingerprints. What exceeds `least` makes no difference."""
+        owner = (prints >> np.uint64(LOW_BITS)).astype(np.int32)
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        ends = pa.array(np.append(first, len(owner)).astype(np.int32))
+        low = (prints & np.uint64((1 << LOW_BITS) - 1)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (low, np.minimum(counts, least).astype(np.int32))]
+        return pa.RecordBatch.from_arrays([pa.array(owner[first]), *lists], ["owner", "low", "times"])
+
+    # Grouped by owner too, the fingerprints are added up where their owner is, without another shuffle.
+    messages = documents.mapInArrow(count, "owner int, low array<int>, times array<int>").repartition("owner")
+    totals = messages.select("owner", F.inline(F.arrays_zip("low", "times"))).groupBy("owner", "low").agg(F.sum("times").alias("times"))
+    totals = totals.withColumn("fingerprint", F.shiftleft(F.col("owner").cast("long"), LOW_BITS) + F.col("low"))
     slot = F.shiftrightunsigned("fingerprint", PRINT_BITS - FILTER_BITS)
     mark = F.expr("shiftleft(1L, cast(slot & 63 as int))")
     found = totals.filter(F.col("times") >= least).select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("place")).agg(F.bit_or(mark).alias("marks"))
