@@ -17,16 +17,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormgrid.llm.tokens import count_tokens
 from stormgrid.operators.lookup import bounded_broadcast
 from stormgrid.session import materialize
 
 ORDERED_TOGETHER = 1000  # documents of a leaf that one window puts in order, on average
 MOST_LEAVES = 1_000_000  # up to so many leaves the plan is broadcast
 POSITIONS = 1 << 48
+MISSING = "\0"  # stands for null among the names of a level, so that it isn't taken for an empty one
 
 
 def words(text: str = "text") -> Column:
-    """Number of words, a cheap measure of tokens; 0 for null."""
+    """Number of words, a rough measure of tokens; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
@@ -92,18 +94,22 @@ def mix_sources(
     balance: float = 0.7,
     max_epochs: float = 4,
     seed: int = 11,
+    tokenizer_file: str | None = None,
 ) -> DataFrame:
     """The documents of the mix: the columns of `documents` and `epoch` (from 0; it replaces a column of that name).
 
     `levels` names the levels of the tree and says how to compute them from a document; null
     counts as a value of its own. The budget is `budget_share` times all tokens. A leaf gives
     whole documents and stops before its share would be exceeded, so it falls short by less
-    than one document. Rows with equal `doc_id` stay or go together. A document without words has
+    than one document. Tokens are those of the tokenizer in `tokenizer_file`; without one, words are
+    counted instead. Rows with equal `doc_id` stay or go together. A document without words has
     no tokens and comes along in every whole epoch and as far as the last one reaches.
     """
     names = [f"_level{i}" for i in range(len(levels))]
-    keyed = {name: F.coalesce(column.cast("string"), F.lit("")) for name, column in zip(names, levels.values())}
-    stats = materialize(documents.select("doc_id", *(c.alias(n) for n, c in keyed.items()), words().alias("_tokens")), "mixing")
+    keyed = {name: F.coalesce(column.cast("string"), F.lit(MISSING)) for name, column in zip(names, levels.values())}
+    slim = documents.select("doc_id", *(c.alias(n) for n, c in keyed.items()), "text")
+    counted = count_tokens(slim, tokenizer_file, "_tokens") if tokenizer_file else slim.withColumn("_tokens", words()).drop("text")
+    stats = materialize(counted, "mixing")
     leaves = materialize(stats.groupBy(*names).agg(F.sum("_tokens").alias("_tokens"), F.count(F.lit(1)).alias("_docs")), "mixing")
     total = leaves.agg(F.sum("_tokens")).first()[0] or 0
     shared = share_budget(leaves, names, budget_share * total, max_epochs, weights or {}, balance)

@@ -47,10 +47,14 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_folder: str | N
     return pack_documents(_table(spark, folder, "documents"), tokenizer_folder)
 
 
+def tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer's file in `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Pieces with their checksum and place; the tokenizer's folder defaults to TOKENIZER_DIR."""
-    file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokens.tokenize(documents, file, piece_tokens=4096, end_id=1)
+    pieces = tokens.tokenize(documents, tokenizer_path(tokenizer_folder), piece_tokens=4096, end_id=1)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
 
 
@@ -65,10 +69,10 @@ def mixing_levels() -> dict[str, Column]:
     return {"form": form, "lang": F.col("lang"), "source": F.col("source")}
 
 
-def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+def mixed_sources(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """A training mix of 80% of all tokens with target weights; small sources may repeat up to four times."""
     docs = _table(spark, folder, "documents")
-    return mixing.mix_sources(docs, mixing_levels(), budget_share=0.8, weights=FORM_WEIGHTS, max_epochs=4)
+    return mixing.mix_sources(docs, mixing_levels(), budget_share=0.8, weights=FORM_WEIGHTS, max_epochs=4, tokenizer_file=tokenizer_path(tokenizer_folder))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,10 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stormgrid.llm.texts import slices
 
@@ -62,6 +64,28 @@ class WordTokenizer(dict):
         return [b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) for text in texts]
 
 
+def _shared_tokenizer(documents: DataFrame, tokenizer_file: str) -> Broadcast:
+    with open(tokenizer_file, encoding="utf-8") as f:  # read here: executors need not have the file
+        return documents.sparkSession.sparkContext.broadcast(WordTokenizer(f.read()))
+
+
+def count_tokens(documents: DataFrame, tokenizer_file: str, name: str) -> DataFrame:
+    """`documents` with the number of tokens of each text as the column `name`, in place of `text`.
+
+    Null and empty texts have none.
+    """
+    shared = _shared_tokenizer(documents, tokenizer_file)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                sizes = [len(ids) // 4 for ids in words.ids(batch.column("text").to_pylist())]
+                yield batch.drop_columns(["text"]).append_column(name, pa.array(sizes, pa.int64()))
+
+    return documents.mapInArrow(count, StructType([f for f in documents.schema if f.name != "text"] + [StructField(name, LongType())]))
+
+
 def tokenize(documents: DataFrame, tokenizer_file: str, piece_tokens: int, end_id: int) -> DataFrame:
     """The token ids of every document, cut into pieces of at most `piece_tokens`.
 
@@ -69,8 +93,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, piece_tokens: int, end_i
     `length` and `ids` (unsigned 32-bit little-endian). `end_id` closes every document, so a
     null or empty text is one piece with that id alone. Repeated rows are cut each.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:  # read here: executors need not have the file
-        shared = documents.sparkSession.sparkContext.broadcast(WordTokenizer(f.read()))
+    shared = _shared_tokenizer(documents, tokenizer_file)
     end = np.array([end_id], "<u4").tobytes()
     size = 4 * piece_tokens
 

@@ -2,11 +2,13 @@
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stormgrid.llm.license_notices import find_notices
 from stormgrid.llm.license_wordings import wordings
 from stormgrid.llm.mixing import mix_sources
 from stormgrid.llm.page_text import extract_text
+from stormgrid.llm.queries import tokenizer_path
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>no";</script></head><body class="has-sidebar">
 <header class="site-header">Site name</header><nav><ul><li><a href="/">Home</a></ul></nav>
@@ -130,3 +132,23 @@ def test_mixes_of_nothing_and_of_texts_without_words(spark, shelves):
     assert mix_sources(shelves.limit(0), levels(), budget_share=0.5).count() == 0
     wordless = spark.createDataFrame([(1, None, "a", "x"), (2, "", None, "x"), (2, "", None, "x")], "doc_id long, text string, lang string, source string")
     assert mix_sources(wordless, levels(), budget_share=1).count() == 3
+
+
+def test_null_levels_are_apart_from_empty_ones(spark):
+    rows = [(i, "one two", None if i % 2 else "", "x") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mix = mix_sources(docs, {"lang": F.col("lang")}, budget_share=0.5, weights={("",): 0.75}, max_epochs=1)
+    assert {r.lang: r["count"] for r in mix.groupBy("lang").count().collect()} == {"": 15, None: 5}
+
+
+def test_the_budget_counts_tokens(spark):
+    """Two languages share a budget evenly by the tokenizer's ids, though one needs more of them for a word."""
+    texts = {"en": "the house is on the hill", "hu": "legmegszentségteleníthetetlenebb összeférhetetlenség"}
+    docs = spark.createDataFrame([(i, texts[lang], lang) for i, lang in enumerate(["en", "hu"] * 200)], "doc_id long, text string, lang string")
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    size = {lang: len(tokenizer.encode(text, add_special_tokens=False).ids) for lang, text in texts.items()}
+    assert size["hu"] > size["en"]
+    mix = mix_sources(docs, {"lang": F.col("lang")}, budget_share=0.3, weights={("en",): 0.5, ("hu",): 0.5}, max_epochs=1, tokenizer_file=tokenizer_path())
+    share = 0.5 * 0.3 * 200 * sum(size.values())
+    for r in mix.groupBy("lang").count().collect():
+        assert share - size[r.lang] < r["count"] * size[r.lang] <= share
