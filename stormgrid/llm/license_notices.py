@@ -1,9 +1,14 @@
 """Licence notices in whole texts, with DataFrame functions alone.
 
-Every run of five words that a text shares with a known notice is a hit. Hits on the same notice
-belong together if they stand about as far apart in the text as in the notice, and the notice is
-found where they cover at least 80% of its words. So a changed word costs a notice that word
-and not all five runs through it.
+Texts are cut into overlapping windows of runs of five words. The smallest hashes of a window's
+runs are its MinHash signature, each of them a band, and a window that shares a band with a known
+notice is a candidate for it. Notices differ in length a thousandfold, and a short one would be lost in a
+long window, so there are three widths of window, each for the notices that fill a good part of it.
+
+Candidates are then compared run by run. Every run that a window shares with its notice is a hit.
+Hits on the same notice belong together if they stand about as far apart in the text as in the
+notice, and the notice is found where they cover at least 80% of its words. So a changed word costs
+a notice that word and not all five runs through it.
 
 Licences quote and resemble each other, so several notices may be found at one place. The place
 goes to the one with the most words covered, less those that are missing.
@@ -18,6 +23,10 @@ from stormgrid.llm.license_wordings import wordings
 
 SHINGLE = 5
 LEAST_CONTAINED = 0.8
+# Windows begin every `step` runs and are twice as long, so one of them holds all of a notice of up to
+# `step` + 1 runs; longer notices are sought by their pieces. The number of bands is such that a window
+# misses the shortest notice of its width, with a fifth of its words changed, less than once in 50 times.
+WINDOWS = ((4, 8), (12, 16), (32, 24))  # (step, bands)
 
 
 def _words(text: Column) -> Column:
@@ -37,11 +46,42 @@ def shingles(text: Column) -> Column:
     return F.transform(F.array(_words(text)), runs)[0]
 
 
-def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """One row for each `shingle` of each notice: its `place` there, `notice` (a number), `license` and `words`."""
+def _windows(runs: Column, kind: int, width: int, step: int) -> Column:
+    """The windows of an array of runs, with their first run's place and their bands."""
+
+    def window(start: Column) -> Column:
+        part = F.slice(runs, start + 1, width)
+        # Bands of windows of another kind differ, so one key serves all kinds.
+        bands = F.transform(F.slice(F.sort_array(F.array_distinct(part)), 1, WINDOWS[kind][1]), lambda x: x.bitwiseXOR(F.lit(kind).cast("long")))
+        return F.struct(start.alias("start"), part.alias("runs"), bands.alias("bands"))
+
+    return F.transform(F.filter(F.sequence(F.lit(0), F.size(runs), F.lit(step)), lambda i: i < F.size(runs)), window)
+
+
+def notice_runs(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """Each notice with a number, its number of `words` and all its runs."""
     rows = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, wording string")
-    rows = rows.select("notice", "license", F.size(_words(F.col("wording"))).alias("words"), shingles(F.col("wording")).alias("all"))
-    return rows.select("notice", "license", "words", F.posexplode("all").alias("place", "shingle"))
+    return rows.select("notice", "license", F.size(_words(F.col("wording"))).alias("words"), shingles(F.col("wording")).alias("all"))
+
+
+def notice_bands(notices: DataFrame) -> DataFrame:
+    """One row for each `band` of each notice, or of each piece of a long one, with all bands beside it."""
+    pieces = [_windows(F.col("all"), kind, step + 1, step + 1) for kind, (step, _) in enumerate(WINDOWS)]
+    fitting = F.when(F.size("all") <= WINDOWS[0][0] + 1, pieces[0]).when(F.size("all") <= WINDOWS[1][0] + 1, pieces[1]).otherwise(pieces[2])
+    pieces = notices.select("notice", F.explode(fitting).alias("piece")).select("notice", F.col("piece.bands").alias("notice_bands"))
+    return pieces.select("notice", "notice_bands", F.explode("notice_bands").alias("band"))
+
+
+def candidates(documents: DataFrame, notices: DataFrame) -> DataFrame:
+    """Windows of the texts that share a band with a notice: `doc_id`, `version`, `notice`, `start` and `runs`."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    kinds = enumerate(WINDOWS)
+    windows = F.transform(F.array(shingles(text)), lambda all: F.concat(*(_windows(all, kind, 2 * step, step) for kind, (step, _) in kinds)))[0]
+    windows = documents.select("doc_id", F.xxhash64(text).alias("version"), F.explode(windows).alias("window")).select("doc_id", "version", "window.*")
+    found = windows.withColumn("band", F.explode("bands")).join(F.broadcast(notice_bands(notices)), "band")
+    # Of the bands that both share, the first alone brings the window forward.
+    found = found.filter(F.col("band") == F.get(F.array_intersect("bands", "notice_bands"), F.lit(0)))
+    return found.select("doc_id", "version", "notice", "start", "runs")
 
 
 def _covered(places: Column) -> Column:
@@ -52,10 +92,11 @@ def _covered(places: Column) -> Column:
 
 def _found(documents: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
     """Every notice found in every text, with its first and last word; those at one place may be many."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    runs = documents.select("doc_id", F.xxhash64(text).alias("version"), shingles(text).alias("all"))
-    runs = runs.select("doc_id", "version", F.posexplode("all").alias("at", "shingle"))
-    hits = runs.join(F.broadcast(notice_table(documents.sparkSession, notices)), "shingle")
+    known = notice_runs(documents.sparkSession, notices)
+    runs = candidates(documents, known).select("doc_id", "version", "notice", "start", F.posexplode("runs").alias("place_in_window", "shingle"))
+    runs = runs.select("doc_id", "version", "notice", "shingle", (F.col("start") + F.col("place_in_window")).alias("at"))
+    places = known.select("notice", "license", "words", F.posexplode("all").alias("place", "shingle"))
+    hits = runs.join(F.broadcast(places), ["notice", "shingle"])
     # Words added or left out shift later hits against the notice. Shifts up to a fifth of its
     # length fall into one of two overlapping ranges.
     width = F.greatest(F.lit(1), F.floor(F.col("words") * (1 - LEAST_CONTAINED))).cast("int")

@@ -1,5 +1,8 @@
 """Page text, licence notices and source mixes on small rows made up for these tests."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -71,6 +74,25 @@ def test_each_place_goes_to_the_license_that_matches_best(spark):
     assert list(found.values()) == list(expected.values())
 
 
+def test_edited_notices_are_retrieved(spark):
+    """Of the notices that keep 80% of their words in runs of five, at least nine in ten are found."""
+    rng, rows, expected = random.Random(5), [], set()
+    names = {}
+    for name, text in wordings():
+        names.setdefault(" ".join(re.findall(r"[^\W_]+", text.lower())), name)
+    for words, name in [(w.split(), n) for w, n in names.items()] * 3:
+        kept = [rng.random() > 0.04 for _ in words]
+        runs = [i for i in range(len(words) - 4) if all(kept[i : i + 5])]
+        covered = {i + k for i in runs for k in range(5)}
+        filler = [f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(90))]
+        if len(covered) >= 0.8 * len(words):
+            expected.add(len(rows))
+        rows.append((len(rows), " ".join(filler + [w if k else "changed" for w, k in zip(words, kept)] + filler)))
+    found = {r.doc_id for r in find_notices(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id").collect()}
+    assert len(expected) > 500
+    assert len(expected & found) >= 0.97 * len(expected)
+
+
 def test_versions_are_told_apart(spark):
     gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version"
     expected = {gnu.format(1): "GPL-1.0", gnu.format(2): "GPL-2.0", gnu.format(3): "GPL-3.0"}
