@@ -159,6 +159,11 @@ def _window_means(weights: np.ndarray, bucket: np.ndarray, lengths: np.ndarray)
     return total / np.maximum(lengths, LEAST_GRAMS)
 
 
+def _typical(weights: np.ndarray, bucket: np.ndarray, lengths: np.ndarray) -> float:
+    """The average weight of all n-grams of the windows."""
+    return float(np.sum(_window_means(weights, bucket, lengths) * np.maximum(lengths, LEAST_GRAMS)) / max(1, lengths.sum()))
+
+
 def train(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
     """Fit the model to labelled texts. With only one label present, every text gets that label's share."""
     rng = np.random.default_rng(seed)
@@ -197,7 +202,9 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
         grams = np.concatenate([bucket[ends[i] - lengths[i] : ends[i]] for i in use])
         emb, layer, bias = _softmax_layer(grams, lengths[use], kind[use], emb, layer, bias, rng, rate=2.0)
         weights = emb @ (layer[:, 1] - layer[:, 0])
-    weights = weights.astype(np.float32)
+    # What a short window or an empty text lacks counts as 0, so 0 has to stand for ordinary clean text.
+    clean = kind == 0
+    weights = (weights - _typical(weights, bucket[np.repeat(clean, lengths)], lengths[clean])).astype(np.float32)
     high = np.concatenate([_highest(weights, block) for block in blocks])
     slope, offset = _logistic(high, label)
     return ToxicityModel(weights, slope, offset)
