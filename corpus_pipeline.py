@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, folder of the tables) and returns a DataFrame. `run` writes
 every stage's result to the checkpoint folder and reads it back for the next one, so a lost
 executor or a stopped run costs one stage at most. All stages but the last return the columns
-of the documents table.
+of the documents table, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,32 +19,45 @@ ALIKE_PERCENT = 80  # word shingles that two documents share as near-duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Label every document with the language found in its text; documents without any letter go."""
+    """Label every document with the language found in its text.
+
+    Documents without any letter go, null and empty texts among them. Repeated rows are labelled alike.
+    """
     found = language.identify_language(docs, language.language_samples(docs))
     return found.filter(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score is below the limit."""
+    """Documents whose toxicity score is below the limit.
+
+    Without labels of both kinds there is nothing to tell them apart by: if all are clean, or there
+    are none, every document stays. Repeated rows stay or go together.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     return scores.filter(F.col("score") < TOXIC_SCORE).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Texts without words resemble nothing and stay. Rows that repeat an id stay or go together.
+    """
     found = near_duplicates.near_duplicates(docs, ALIKE_PERCENT)
     return docs.join(found.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Nine tenths of the tokens, by target weights; no document repeats."""
+    """Nine tenths of the words, by target weights; no document is used twice.
+
+    A null language or source is a group of its own. Rows that repeat an id stay or go together.
+    """
     mixed = mixing.mix_sources(docs, queries.mixing_levels(), budget_share=0.9, weights=queries.FORM_WEIGHTS, max_epochs=1)
     return mixed.select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces and their places in sequences of 4,096 tokens."""
+    """Token pieces and their places in sequences of 4,096 tokens; a null text is packed as an empty one."""
     return queries.pack_documents(docs)
 
 
