@@ -20,6 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ PRINT_BITS = 40  # of a fingerprint that are counted; equal ones are told apart
 LOW_BITS = 29  # of them that are sent for each fingerprint; the others name its owner, one of 2048
 TALLY = 1_000_000  # fingerprints that a task adds up before it sends them on
 SPAN_BYTES = 2_000_000  # bytes of phrases compared at a time
+LANGUAGE_PARTS = 64  # of a language's phrases, ranked apart before its best are ranked together
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BREAK = np.zeros(256, bool)  # ends a piece
@@ -78,15 +80,18 @@ class _Words:
         out = size != self.end[other + n - 1] - b
         ends = np.cumsum(size)
         for part in np.split(np.arange(len(first)), np.searchsorted(ends, np.arange(SPAN_BYTES, ends[-1] if len(ends) else 0, SPAN_BYTES))):
-            part = part[~out[part]]
+            part = part[~out[part] & (a[part] != b[part])]
             owner = np.repeat(part, size[part])
             at = np.arange(len(owner)) - np.repeat(np.cumsum(size[part]) - size[part], size[part])
             out[owner[self.data[a[owner] + at] != self.data[b[owner] + at]]] = True
         return out
 
-    def texts(self, first: np.ndarray, n: int) -> list[str]:
-        data = self.data.tobytes()
-        return [data[a:b].decode() for a, b in zip(self.start[first].tolist(), self.end[first + n - 1].tolist())]
+    def texts(self, first: np.ndarray, n: int) -> pa.StringArray:
+        """The runs of n words that begin at the words `first`, copied together and not one by one."""
+        size = self.end[first + n - 1] - self.start[first]
+        ends = np.append(0, np.cumsum(size))
+        at = np.arange(ends[-1]) + np.repeat(self.start[first] - ends[:-1], size)
+        return pa.StringArray.from_buffers(len(first), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(self.data[at]))
 
 
 def _windows(batch: pa.RecordBatch, size: int) -> Iterator[tuple[str, _Words]]:
@@ -186,8 +191,7 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int) -> DataF
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, words in _windows(batch, WINDOW_BYTES):
-                head = language + "\n"  # no phrase has a line break
-                rows = [(head, len(words.end))]
+                phrases, counts = [pa.array([""])], [[len(words.end)]]
                 for n, own in enumerate(filters, 1):
                     first = _candidates(words, n, filters[n - 2].value if n > 1 else None)
                     prints = words.fingerprints(first, n)
@@ -196,10 +200,10 @@ def frequent_phrases(documents: DataFrame, most_words: int, least: int) -> DataF
                     _, pointer, place = np.unique(prints, return_index=True, return_inverse=True)
                     other = words.differ(first, first[pointer[place]], n)
                     times = np.bincount(place[~other], minlength=len(pointer))
-                    rows += zip((head + text for text in words.texts(first[pointer], n)), times.tolist())
-                    rows += ((head + text, 1) for text in words.texts(first[other], n))  # collisions
-                key, times = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(times, pa.int64())], ["key", "times"])
+                    phrases += words.texts(first[pointer], n), words.texts(first[other], n)  # the others are collisions
+                    counts += times, np.ones(np.count_nonzero(other), np.int64)
+                key = pc.binary_join_element_wise(language, pa.concat_arrays(phrases), "\n")  # no phrase has a line break
+                yield pa.RecordBatch.from_arrays([key, pa.array(np.concatenate(counts), pa.int64())], ["key", "times"])
 
     # Language and phrase are one short key while they are shuffled.
     found = texts.mapInArrow(spell_out, "key string, times long").groupBy("key").agg(F.sum("times").alias("times"))
@@ -241,7 +245,10 @@ def collocations(documents: DataFrame, most_words: int = 3, least: int = 10, top
     inner = inner.select("lang", joined(F.col("at"), F.col("size")).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = best.join(inner, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < covered_percent * F.col("a"), F.lit(True)))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # The first of each part of a language are found apart, so that no task sorts a whole language.
+    ranked = kept.withColumn("part", F.pmod(F.hash("phrase"), F.lit(LANGUAGE_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("best.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     totals = counted.filter("words = 0").select("lang", F.col("times").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score")

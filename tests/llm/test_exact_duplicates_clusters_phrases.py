@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,6 +138,15 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, most, window, filte
     assert sorted(tuple(r) for r in found.collect()) == plain_phrases(rows, most, 10, 25)
 
 
+def test_phrases_of_a_window_are_spelled_out_as_one_array():
+    module = __import__("stormgrid.llm.collocations", fromlist=["x"])
+    batch = pa.RecordBatch.from_pydict({"lang": ["fr"], "text": ["Un  été à\tla mer. Fin"]})
+    ((_, words),) = module._windows(batch, 1000)
+    found = words.texts(words.runs(2), 2)
+    assert isinstance(found, pa.StringArray) and found.to_pylist() == ["un été", "été à", "à la", "la mer"]
+    assert words.texts(words.runs(9), 9).to_pylist() == []
+
+
 def test_phrases_of_no_text(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations(empty).count() == 0
