@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormgrid.llm import language, mixing, near_duplicates, queries, toxicity
+from stormgrid.llm.texts import without_ids
 from stormgrid.session import materialize
 
 TOXIC_SCORE = 0.3
@@ -44,7 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Texts without words resemble nothing and stay. Rows that repeat an id stay or go together.
     """
     found = near_duplicates.near_duplicates(docs, ALIKE_PERCENT)
-    return docs.join(found.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    dropped = found.groupBy("doc_id").agg(F.max(F.expr("doc_id = component_id")).alias("kept")).filter("not kept").select("doc_id")
+    return without_ids(docs.filter("doc_id is not null"), materialize(dropped, "near-duplicates"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stormgrid.operators.graph import components
 from stormgrid.llm.shingles import mix, shingle_sets
-from stormgrid.llm.texts import slices
+from stormgrid.llm.texts import slices, with_ids
 from stormgrid.session import materialize
 
 REGISTERS = 192
@@ -162,8 +162,8 @@ def _shingled(documents: DataFrame, needed: DataFrame) -> DataFrame:
                 rows = [part.tobytes() for part in np.split(sets, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "shingles"])
 
-    sets = documents.join(needed.distinct(), "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, shingles binary")
-    return materialize(sets, "near-duplicates")
+    needed = materialize(needed.distinct(), "near-duplicates")
+    return materialize(with_ids(documents, needed).mapInArrow(shingle, "doc_id long, shingles binary"), "near-duplicates")
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:

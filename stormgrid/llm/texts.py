@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Bytes of text handled at a time. It bounds the memory of the numpy steps, which need some
 # tens of bytes per byte of text; a longer text is a slice of its own.
 SLICE_BYTES = 2_000_000
+WORDS = 1 << 18  # of 64 bits, in a map of the ids that a table may hold
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -54,3 +56,32 @@ def with_text_columns(documents: DataFrame, compute: Callable[[pa.Array], list[p
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + compute(batch.column(column)), kept + new.names)
 
     return given.mapInArrow(run, T.StructType([given.schema[c] for c in kept] + new.fields))
+
+
+def _place(column: str) -> tuple[Column, Column]:
+    """The word and the bit that stand for an id."""
+    hashed = F.xxhash64(F.col(column).cast("long"))
+    return F.pmod(hashed, F.lit(WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+
+
+def _marked(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """`documents` with `_maybe`: false only where `ids` lacks the `doc_id`.
+
+    The map of ids has a bounded size and goes to the texts, so texts that it rules out needn't be shuffled.
+    """
+    word, bit = _place("doc_id")
+    bits = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = documents.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")  # at most WORDS rows
+    return marked.withColumn("_maybe", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_word", "_bits")
+
+
+def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `documents` whose `doc_id` is in `ids`; of the texts, little more than those are shuffled."""
+    return _marked(documents, ids).filter("_maybe").join(ids, "doc_id", "left_semi").select(*documents.columns)
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `documents` whose `doc_id` is not in `ids`; of the texts, little more than the others are shuffled."""
+    marked = _marked(documents, ids)
+    unsure = marked.filter("_maybe").join(ids, "doc_id", "left_anti")
+    return marked.filter("not _maybe").select(*documents.columns).union(unsure.select(*documents.columns))

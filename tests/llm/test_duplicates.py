@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
-from stormgrid.llm import winnowing
+from stormgrid.llm import texts, winnowing
 from stormgrid.operators.graph import components
 from stormgrid.llm.near_duplicates import REGISTERS, band_size, likely_similarity, near_duplicates, sketches
 from stormgrid.llm.shingles import shingle_sets
@@ -101,3 +101,16 @@ def test_the_next_row_is_found_across_ranges(spark):
     assert found == {a: str(b) for a, b in zip(ids, ids[1:] + ids[:1])}
     assert [r.next_text for r in winnowing.with_next(docs.filter(F.col("doc_id") == ids[0]), "text").collect()] == [str(ids[0])]
     assert winnowing.with_next(docs.limit(0), "text").count() == 0
+
+
+def test_long_texts_are_chosen_by_id_without_shuffling_the_others(spark, monkeypatch):
+    docs = spark.range(0, 3000, 1, 4).select(F.col("id").alias("doc_id"), F.lit("made up").alias("text"))
+    docs = docs.union(docs.filter("doc_id < 10")).union(spark.createDataFrame([(None, "made up")], "doc_id long, text string"))
+    ids = spark.range(0, 3000, 7).select(F.col("id").alias("doc_id"))
+    maybe = texts._marked(docs, ids).filter("_maybe").count()
+    assert 431 <= maybe < 450
+    for words in (texts.WORDS, 4):  # a full map rules out nothing, and the rows stay the same
+        monkeypatch.setattr(texts, "WORDS", words)
+        chosen, others = (sorted(r.doc_id if r.doc_id is not None else -1 for r in f(docs, ids).collect()) for f in (texts.with_ids, texts.without_ids))
+        assert chosen == sorted([*range(0, 3000, 7), 0, 7])
+        assert others == sorted([-1, *(i for i in range(3000) if i % 7), *(i for i in range(10) if i % 7)])
