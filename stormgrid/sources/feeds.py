@@ -156,11 +156,13 @@ def scan_weather_files(spark: SparkSession, folder: str, years=config.YEARS, nam
     if df is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in WEATHER_COLUMNS) + ", line_no bigint")
     pos = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    # The files as listed for the scan; the list and the rows write an empty authority in two ways.
-    places = [re.sub(r"^(\w+):///", r"\1:/", p) for p in sorted(df.inputFiles())]
-    place = F.array_position(F.lit(places), F.regexp_replace("_metadata.file_path", r"^(\w+):///", "$1:/")).cast("long")
     block_mib = F.floor(F.col("_metadata.file_block_start") / F.lit(1 << 20)).cast("long")
-    line_no = place * F.lit(10**15) + block_mib * F.lit(10**10) + pos
+    # The files as listed for the scan; the list and the rows write an empty authority in two ways.
+    listed = [re.sub(r"^(\w+):///", r"\1:/", p) for p in sorted(df.inputFiles())]
+    places = spark.range(1).select(F.posexplode(F.lit(listed)).alias("_place", "_path"))
+    df = df.select("*", (block_mib * F.lit(10**10) + pos).alias("_line"), F.regexp_replace("_metadata.file_path", r"^(\w+):///", "$1:/").alias("_path"))
+    df = df.join(F.broadcast(places), "_path", "left")  # one row per file
+    line_no = F.coalesce(F.col("_place") + 1, F.lit(0)).cast("long") * F.lit(10**15) + F.col("_line")
     return df.select(
         "station_id",
         "date",
